@@ -1,0 +1,18 @@
+"""Reference SQL for DuckDB over the input tables, one file per query it can state.
+
+Tests compare the Spark jobs with these.  Each ``<query>.sql`` reads the input
+tables as views named after them (``journal_lines``, ``stat_snapshots``, ...).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to SQL text for every ``.sql`` file in this package."""
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return out
