@@ -24,8 +24,12 @@ def stored_only(file_name: Column) -> Column:
 
 
 def nanos_to_timestamp(ns: Column) -> Column:
-    """Nanoseconds since the epoch to a UTC timestamp, rounded down to microseconds."""
-    return F.timestamp_micros(F.floor(ns / F.lit(1000)).cast("bigint"))
+    """Nanoseconds since the epoch to a UTC timestamp, rounded down to microseconds.
+
+    The division runs on decimals, which keep every digit; a double would not.
+    """
+    micros = F.floor(ns.cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
+    return F.timestamp_micros(micros)
 
 
 def read_lake_journal(spark: SparkSession, path: str) -> DataFrame:
