@@ -427,7 +427,9 @@ def _stream_ingest(spark, folder, source):
     configure(spark)
     work = new_work_dir(spark, f"{source}-stream")
     pattern = "journal_lines.parquet" if source == "journal" else "stat_snapshots.parquet"
-    handle = SI.run_to_completion(spark, source, folder, f"{work}/out", f"{work}/checkpoint", pattern=pattern)
+    # The input table is one file, so each micro-batch is spread over the cores.
+    handle = SI.run_to_completion(spark, source, folder, f"{work}/out", f"{work}/checkpoint", pattern=pattern,
+                                  spread=spark.sparkContext.defaultParallelism)
     if source == "journal":
         SI.commit_cursors(spark, handle, f"{work}/out/cursors/source=journal")
     return SI.read_ingested(spark, handle)

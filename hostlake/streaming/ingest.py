@@ -77,8 +77,14 @@ def _sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger: str, av
 
 def start_ingest(spark: SparkSession, source: str, landing: str, out_root: str, checkpoint_root: str,
                  max_rows: int = 10_000, trigger: str | None = None, available_now: bool = False,
-                 max_files: int | None = None, pattern: str | None = None) -> IngestStream:
-    """Start the row and reject queries for ``source`` ('journal' or 'cpu') over the ``landing`` folder."""
+                 max_files: int | None = None, pattern: str | None = None,
+                 spread: int | None = None) -> IngestStream:
+    """Start the row and reject queries for ``source`` ('journal' or 'cpu') over the ``landing`` folder.
+
+    ``spread`` round-robins each micro-batch over that many tasks before
+    parsing; use it when landed files are few and large, so parsing is not
+    held to one task per file.
+    """
     if source not in ("journal", "cpu"):
         raise ValueError(f"unknown source {source!r}")
     if max_rows <= 0:
@@ -87,10 +93,12 @@ def start_ingest(spark: SparkSession, source: str, landing: str, out_root: str,
     root, ck = out_root.rstrip("/"), checkpoint_root.rstrip("/")
     if source == "journal":
         raw = read_journal(spark, landing, stream=True, max_files=max_files, pattern=pattern)
+        raw = raw.repartition(spread) if spread else raw
         rows = J.parse_journal(raw, keep=J.POSITION).select(*JOURNAL_WRITTEN.fieldNames(), *partition_columns(F.col("ts")))
         rejects = J.journal_rejects(raw)
     else:
         snaps = read_cpu_snapshots(spark, landing, stream=True, max_files=max_files, pattern=pattern)
+        snaps = snaps.repartition(spread) if spread else snaps
         rows = C.parse_cpu(snaps).select(*CPU_TABLE.fieldNames(), *partition_columns(F.col("ts")))
         rejects = C.cpu_rejects(snaps)
     handle = IngestStream(source, f"{root}/lake/source={source}", f"{root}/rejects/source={source}", ck)
@@ -114,9 +122,10 @@ def commit_cursors(spark: SparkSession, handle: IngestStream, cursor_root: str)
 
 
 def run_to_completion(spark: SparkSession, source: str, landing: str, out_root: str, checkpoint_root: str,
-                      max_rows: int = 10_000, pattern: str | None = None) -> IngestStream:
+                      max_rows: int = 10_000, pattern: str | None = None,
+                      spread: int | None = None) -> IngestStream:
     """Drain everything landed so far with ``availableNow`` and wait for both queries to stop."""
     handle = start_ingest(spark, source, landing, out_root, checkpoint_root, max_rows, available_now=True,
-                          pattern=pattern)
+                          pattern=pattern, spread=spread)
     handle.wait()
     return handle
