@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hostlake import fs
-from hostlake.schemas import CPU_TABLE, JOURNAL_COLUMNS, JOURNAL_WRITTEN
+from hostlake.schemas import CPU_TABLE, JOURNAL_COLUMNS, JOURNAL_TABLE, JOURNAL_WRITTEN
 from hostlake.sources.lake import read_lake
 
 
@@ -137,15 +137,19 @@ def partition_drift(stored: DataFrame) -> DataFrame:
     )
 
 
+# Rows of a refiled agent lake: the 16 journal columns and the host.
+REFILED = StructType(list(JOURNAL_TABLE.fields) + [StructField("host", StringType(), True)])
+
+
 def lake_refile(stored: DataFrame, root: str, max_rows: int = 10_000) -> DataFrame:
-    """Rewrite stored journal rows into a new lake under ``root``, each under its own UTC hour, and read it back."""
-    from hostlake.schemas import JOURNAL_TABLE
-    from pyspark.sql.types import StringType, StructField
+    """Rewrite stored journal rows into a new lake under ``root``, each under its own UTC hour, and read it back.
 
-    schema = StructType(list(JOURNAL_TABLE.fields) + [StructField("host", StringType(), True)])
+    The old lake is only read; torn files are not carried over because
+    ``stored`` holds committed rows only.
+    """
     rows = stored.select(*JOURNAL_COLUMNS, "host")
-    write_lake(rows, root, "journal", max_rows, schema=schema)
-    return read_lake(stored.sparkSession, root, "journal", schema=schema)
+    write_lake(rows, root, "journal", max_rows, schema=REFILED)
+    return read_lake(stored.sparkSession, root, "journal", schema=REFILED)
 
 
 def lake_file_stats(journal_rows: DataFrame, cpu_rows: DataFrame) -> DataFrame:
@@ -163,11 +167,3 @@ def lake_file_stats(journal_rows: DataFrame, cpu_rows: DataFrame) -> DataFrame:
     )
     return agg.select("source", "file_name", "date", "hour", F.col("file_name").endswith(".parquet").alias("committed"),
                       "rows", "min_ts", "max_ts")
-
-
-def read_refiled(spark: SparkSession, root: str) -> DataFrame:
-    from hostlake.schemas import JOURNAL_TABLE
-    from pyspark.sql.types import StringType, StructField
-
-    schema = StructType(list(JOURNAL_TABLE.fields) + [StructField("host", StringType(), True)])
-    return read_lake(spark, root, "journal", schema=schema)

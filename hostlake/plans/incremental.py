@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from hostlake import fs
 from hostlake.operators import journal as J
 from hostlake.operators.lake import write_lake
 from hostlake.plans.cursors import read_cursor_table, write_cursor_table
+from hostlake.schemas import JOURNAL_COLUMNS, JOURNAL_WRITTEN
 from hostlake.sources.lake import read_lake
 
+# Appended rows carry the id of the run that wrote them, so a run can return exactly its own rows.
+APPENDED = StructType(list(JOURNAL_WRITTEN.fields) + [StructField("run_id", StringType(), True)])
+
 
 def positions(saves: DataFrame, stored: DataFrame, cursor_table: DataFrame | None = None) -> DataFrame:
     """Per seqnum_id the resume position: the highest of saved cursors, the stored lake and a cursor table."""
@@ -38,15 +46,10 @@ def journal_incremental_ingest(raw: DataFrame, stored: DataFrame, saves: DataFra
     parsed = J.parse_journal(raw, keep=["file_path", "line_no", "host"])
     j = parsed.join(pos, on="seqnum_id", how="left")
     new = j.where(F.col("position").isNull() | (F.col("seqnum") > F.col("position"))).drop("position")
-    run = F.lit(f"{__import__('uuid').uuid4().hex}")
-    batch = new.withColumn("_run", run)
-    from hostlake.schemas import JOURNAL_WRITTEN
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    schema = StructType(list(JOURNAL_WRITTEN.fields) + [StructField("_run", StringType(), True)])
-    write_lake(batch, lake_root, "journal", max_rows, schema=schema)
-    appended_all = read_lake(spark, lake_root, "journal", schema=schema)
-    appended = appended_all.where(F.col("_run") == run).drop("_run")
+    run = F.lit(uuid.uuid4().hex)
+    write_lake(new.withColumn("run_id", run), lake_root, "journal", max_rows, schema=APPENDED)
+    appended_all = read_lake(spark, lake_root, "journal", schema=APPENDED)
+    appended = appended_all.where(F.col("run_id") == run).drop("run_id")
     everything = stored.select("seqnum_id", "seqnum", "cursor").unionByName(appended_all.select("seqnum_id", "seqnum", "cursor"))
     latest = J.latest_cursors(everything)
     if have is not None:
@@ -65,8 +68,6 @@ def journal_lake_merge(landed: DataFrame, stored: DataFrame, lake_root: str, max
     Returns one row per key of the merged table with its origin.
     """
     spark = landed.sparkSession
-    from hostlake import fs
-
     base = stored.select("seqnum_id", "seqnum", "ts", "file_name")
     if fs.exists(spark, f"{lake_root.rstrip('/')}/source=journal"):
         prior = read_lake(spark, lake_root, "journal").select(
@@ -77,10 +78,7 @@ def journal_lake_merge(landed: DataFrame, stored: DataFrame, lake_root: str, max
         existing = base
     keys = existing.select("seqnum_id", "seqnum").distinct()
     new = landed.join(keys, on=["seqnum_id", "seqnum"], how="left_anti")
-    write_lake(new.select("file_path", "line_no", "host", *[c for c in landed.columns if c in
-               ("cursor", "monotonic_ts", "ts", "seqnum", "seqnum_id", "message", "priority", "syslog_facility",
-                "syslog_identifier", "systemd_unit", "pid", "uid", "comm", "boot_id", "transport", "fields")]),
-               lake_root, "journal", max_rows)
+    write_lake(new.select("file_path", "line_no", "host", *JOURNAL_COLUMNS), lake_root, "journal", max_rows)
     inserted = read_lake(spark, lake_root, "journal").select("seqnum_id", "seqnum", "ts", F.lit("~inserted").alias("file_name"))
     merged = base.unionByName(inserted)
     first = merged.groupBy("seqnum_id", "seqnum").agg(F.min(F.struct("file_name", "ts")).alias("_f"))

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from hostlake.operators import cpu as C
 from hostlake.operators import journal as J
