@@ -57,8 +57,8 @@ def read_journal_files(spark: SparkSession, root: str, host_from_path: bool = Tr
     The host is the folder above the file, as in ``landing/journal/<host>/<file>``.
     """
     files = (
-        spark.read.option("wholetext", "true").option("pathGlobFilter", "*.jsonl")
-        .option("recursiveFileLookup", "true").text(root)
+        spark.read.option("pathGlobFilter", "*.jsonl")
+        .option("recursiveFileLookup", "true").text(root, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
