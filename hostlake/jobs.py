@@ -492,3 +492,7 @@ def failure_counts_stream(spark, folder):
 def latest_cursors_stream(spark, folder):
     updates = ST.latest_cursor_updates(lines(spark, folder, stream=True))
     return _changelog(spark, updates, ["seqnum_id"], "latest-cursors").select("seqnum_id", "last_seqnum", "cursor")
+
+
+def host_silence_gaps(spark, folder):
+    return X.host_silence_gaps(records(spark, folder, ["host", "ts"]), snapshots(spark, folder))

@@ -63,3 +63,20 @@ def stale_cursors(saves: DataFrame, known: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return j.select("host", "saved_at", "cursor", "cursor_sid", "cursor_seq", status.alias("status"))
+
+
+def host_silence_gaps(records: DataFrame, snaps: DataFrame, min_gap_s: float = 900.0) -> DataFrame:
+    """Per host, spans longer than ``min_gap_s`` seconds with neither a journal record nor a CPU sample.
+
+    Both sources' times are merged per host and each time is compared with the
+    previous one; the look-back runs per (host, hour) so a busy host is split
+    over tasks.  Returns host, gap_start (last time before the silence),
+    gap_end (first time after it) and gap_s.
+    """
+    from hostlake.operators.windows import previous_row
+
+    times = records.select("host", "ts").unionByName(snaps.select("host", "ts")).where(F.col("ts").isNotNull())
+    p = previous_row(times, ["host"], "ts", F.date_trunc("hour", F.col("ts")), [])
+    gap = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
+    out = p.where(F.col("prev_ts").isNotNull()).withColumn("gap_s", gap).where(F.col("gap_s") > min_gap_s)
+    return out.select("host", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), "gap_s")

@@ -193,3 +193,21 @@ def test_latest_cursors_of_landed_and_upsert(spark, landed):
     assert got == exp
     stream = {r.seqnum_id: (r.last_seqnum, r.cursor) for r in jobs.latest_cursors_stream(spark, folder).collect()}
     assert stream == top
+
+
+def test_host_silence_gaps(spark, landed):
+    folder, _, accepted = landed
+    best, _ = first_landed(accepted)
+    times = defaultdict(list)
+    for a in best.values():
+        times[a["host"]].append(a["ts"])
+    for s in jobs.read_cpu_snapshots(spark, folder).collect():
+        times[s.host].append(_utc(s.ts))
+    exp = set()
+    for host, ts in times.items():
+        ts.sort()
+        for p, c in zip(ts, ts[1:]):
+            if (c - p).total_seconds() > 900:
+                exp.add((host, p, c))
+    got = {(r.host, _utc(r.gap_start), _utc(r.gap_end)) for r in jobs.host_silence_gaps(spark, folder).collect()}
+    assert got == exp
