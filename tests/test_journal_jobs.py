@@ -211,3 +211,74 @@ def test_host_silence_gaps(spark, landed):
                 exp.add((host, p, c))
     got = {(r.host, _utc(r.gap_start), _utc(r.gap_end)) for r in jobs.host_silence_gaps(spark, folder).collect()}
     assert got == exp
+
+
+def test_simple_record_reports(spark, landed):
+    folder, _, accepted = landed
+    best, _ = first_landed(accepted)
+    recs = list(best.values())
+    prio = Counter((a["host"], a["priority"]) for a in recs)
+    assert {(r.host, r.priority): r.records for r in jobs.priority_counts_by_host(spark, folder).collect()} == dict(prio)
+
+    per_day = defaultdict(Counter)
+    for a in recs:
+        if a["systemd_unit"] is not None:
+            per_day[a["ts"].date()][a["systemd_unit"]] += 1
+    exp_top = {}
+    for day, c in per_day.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+        for i, (unit, n) in enumerate(ranked, 1):
+            exp_top[(day, i)] = (unit, n)
+    assert {(r.date, r.rank): (r.systemd_unit, r.records) for r in jobs.top_units_by_volume(spark, folder).collect()} == exp_top
+
+    logins = defaultdict(list)
+    for a in recs:
+        m = a["message"]
+        if a["syslog_identifier"] == "sshd" and m is not None and m.startswith("Failed password for ") and " from " in m:
+            addr = m.split(" from ", 1)[1].split()[0] if m.split(" from ", 1)[1].split() else ""
+            if addr:
+                logins[addr].append((a["host"], a["ts"]))
+    got = {r.address: (r.attempts, r.hosts, _utc(r.first_ts), _utc(r.last_ts)) for r in jobs.login_failures(spark, folder).collect()}
+    assert got == {k: (len(v), len({h for h, _ in v}), min(t for _, t in v), max(t for _, t in v)) for k, v in logins.items()}
+
+    kills = Counter((a["host"], a["ts"].date()) for a in recs
+                    if a["transport"] == "kernel" and a["message"] is not None and "Out of memory: Killed process" in a["message"])
+    assert {(r.host, r.date): r.kills for r in jobs.oom_kills(spark, folder).collect()} == dict(kills)
+
+    delays = defaultdict(list)
+    for a in recs:
+        delays[a["host"]].append((a["landed_at"] - a["ts"]).total_seconds())
+    got = {r.host: (r.records, round(r.avg_delay_s, 3), round(r.max_delay_s, 3), r.late) for r in jobs.landing_delay(spark, folder).collect()}
+    assert got == {h: (len(d), round(sum(d) / len(d), 3), round(max(d), 3), sum(1 for x in d if x > 3600)) for h, d in delays.items()}
+
+
+def test_sequence_reports(spark, landed):
+    folder, _, accepted = landed
+    stored = [r for r in jobs.read_lake_journal(spark, folder).collect()]
+    seen = defaultdict(set)
+    for a in accepted:
+        seen[a["seqnum_id"]].add(a["seqnum"])
+    for r in stored:
+        seen[r.seqnum_id].add(r.seqnum)
+    exp = {k: (min(v), max(v), len(v), max(v) - min(v) + 1 - len(v)) for k, v in seen.items()}
+    got = {r.seqnum_id: (r.min_seqnum, r.max_seqnum, r.seen, r.missing) for r in jobs.seqnum_gaps(spark, folder).collect()}
+    assert got == exp
+
+    status = []
+    for s in jobs.saves(spark, folder).collect():
+        sid, seq = _cursor(s.cursor)
+        if sid is None or seq is None:
+            status.append((s.cursor, "unreadable"))
+        elif sid not in seen:
+            status.append((s.cursor, "unknown_journal"))
+        elif seq > max(seen[sid]):
+            status.append((s.cursor, "ahead"))
+        else:
+            status.append((s.cursor, "ok"))
+    assert sorted((r.cursor, r.status) for r in jobs.stale_cursors(spark, folder).collect()) == sorted(status)
+
+    per_host = defaultdict(list)
+    for a in accepted:
+        per_host[a["host"]].append((a["seqnum_id"], a["seqnum"]))
+    exp = {h: (len(v), len(set(v))) for h, v in per_host.items()}
+    assert {r.host: (r.lines, r.records) for r in jobs.replay_summary(spark, folder).collect()} == exp
