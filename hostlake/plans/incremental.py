@@ -37,12 +37,19 @@ def journal_incremental_ingest(raw: DataFrame, stored: DataFrame, saves: DataFra
     ``stored`` is the existing lake's stored rows.  Rows already appended by
     earlier runs into ``lake_root`` count as stored too, and the cursor table
     under ``cursor_root`` is rewritten only after the append commits, so a
-    second run with no new lines appends nothing.  Returns the rows appended
-    by this run, read back.
+    second run with no new lines appends nothing, and a run that died between
+    the append and the cursor write is repaired by the next one.  Returns the
+    rows appended by this run, read back.
     """
     spark = raw.sparkSession
     have = read_cursor_table(spark, cursor_root)
-    pos = positions(saves, stored.select("seqnum_id", "seqnum", "cursor"), have)
+    known = stored.select("seqnum_id", "seqnum", "cursor")
+    if fs.exists(spark, f"{lake_root.rstrip('/')}/source=journal"):
+        # Rows appended by a run that died before its cursor write still count,
+        # so a rerun never appends them twice.
+        earlier = read_lake(spark, lake_root, "journal", schema=APPENDED)
+        known = known.unionByName(earlier.select("seqnum_id", "seqnum", "cursor"))
+    pos = positions(saves, known, have)
     parsed = J.parse_journal(raw, keep=["file_path", "line_no", "host"])
     j = parsed.join(pos, on="seqnum_id", how="left")
     new = j.where(F.col("position").isNull() | (F.col("seqnum") > F.col("position"))).drop("position")

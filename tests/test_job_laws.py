@@ -30,6 +30,9 @@ def test_incremental_ingest_second_run_appends_nothing(spark, folder, tmp_path):
     assert all(table[r.seqnum_id] >= r.m for r in appended)
     second = I.journal_incremental_ingest(raw, stored, saves, lake, cursors)
     assert second.count() == 0
+    # A run that appended but never wrote its cursors: the next run must not append again.
+    third = I.journal_incremental_ingest(raw, stored, saves, lake, str(tmp_path / "cursors-lost"))
+    assert third.count() == 0
 
 
 def test_lake_merge_is_idempotent(spark, folder, tmp_path):
