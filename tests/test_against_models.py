@@ -8,8 +8,9 @@ from hostlake.operators import cpu as C
 from hostlake.operators import journal as J
 from hostlake.sources import read_cpu_snapshots, read_journal
 from tests import models
+from tests.folders import available
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = available("sf0.01", "odd")
 
 
 @pytest.mark.parametrize("sub", FOLDERS)

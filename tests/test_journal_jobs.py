@@ -7,8 +7,9 @@ import pytest
 
 from hostlake import jobs
 from tests import models
+from tests.folders import available
 
-SUBS = ["sf0.01", "odd"]
+SUBS = available("sf0.01", "odd")
 UTC = dt.timezone.utc
 
 

@@ -5,11 +5,12 @@ import pytest
 from hostlake import jobs
 from hostlake.reference import reference_sql
 from tests.oracle import duckdb_rows, spark_rows
+from tests.folders import available
 
 SQL = reference_sql()
 
 
-@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sub", available("sf0.01", "odd"))
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, data_dir, sub, name):
     folder = f"{data_dir}/{sub}"
