@@ -1,10 +1,10 @@
 """Exact Jaccard self-join of texts on word shingles, with PartEnum signatures.
 
 Sets are grouped into bands of similar size.  Two sets of one band that are similar
-enough differ in at most k shingles, so if shingles are dealt into n1 parts by hash,
-some part has at most k2 = k // n1 differences, and of its n2 smaller parts some
-n2 - k2 have none.  Every such choice gives one signature, a hash of the shingles in
-it: similar sets share a signature for certain.  Equal sets are one node from the
+enough differ in at most k shingles, so if shingles are dealt into n1 groups by hash,
+some group has at most k2 differences, and of its n2 parts some n2 - k2 have none.
+Every such choice of parts gives one signature, a hash of the shingles in it: similar
+sets share signatures for certain.  Equal sets are one node from the
 start, however many texts have them.
 
 Nodes that share a signature are compared with one of them, the hub, not with each
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,12 @@ def _set_hash(text: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
 
 
 class PartEnum:
-    """Signature scheme for a Jaccard similarity of ``percent`` / 100 or more."""
+    """Signature scheme for a Jaccard similarity of ``percent`` / 100 or more.
+
+    There are more groups of parts than one clean one would take, so that similar sets
+    share not one but ``least`` signatures, and sets that share a passage only are told
+    apart by their number.
+    """
 
     def __init__(self, percent: int, parts: int = 2, spared: int = 1, longest: int = 1 << 40):
         self.percent, self.parts, self.choices = percent, parts, list(combinations(range(parts), parts - spared))
@@ -69,17 +75,20 @@ class PartEnum:
             tops.append(int(tops[-1] * BAND) + 1)
         self.tops = np.array(tops)
         differences = 2 * self.tops * (100 - percent) // (100 + percent)
-        self.groups = np.where(differences, differences // (spared + 1) + 1, 0)
+        self.groups = np.where(differences, differences // (spared + 1) + 3 + differences // 8, 0)
+        # d differences in one group spoil all choices but those among its other parts.
+        spoiled = max((len(self.choices) - comb(parts - d, parts - spared)) / d for d in range(1, spared + 2))
+        self.least = np.floor(len(self.choices) * self.groups - spoiled * differences + 1e-9).astype(np.int64)
 
-    def signatures(self, text: np.ndarray, shingle: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """(text number, signature) of each set, in its own band and, where a larger partner may be in it, the next.
+    def signatures(self, text: np.ndarray, shingle: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text number, band, signature) of each set, in its own band and, where a larger partner may be in it, the next.
 
         Bands in which only equal sets are similar have none.
         """
         size = sums(text, None, n)
         own = np.searchsorted(self.tops, size)
         above = np.searchsorted(self.tops, size * 100 // self.percent)
-        owners, out = [], []
+        owners, bands, out = [], [], []
         for band, wanted in ((own, size > 0), (above, above > own)):
             groups = np.where(wanted, self.groups[band], 0)
             cells = np.concatenate([[0], np.cumsum(groups * self.parts)])
@@ -87,17 +96,16 @@ class PartEnum:
             part = mix(shingle[used] ^ np.uint64(0x1234567)) % (groups[text[used]] * self.parts).astype(np.uint64)
             total = np.zeros(cells[-1], np.uint64)
             np.add.at(total, cells[text[used]] + part.astype(np.int64), mix(shingle[used] + np.uint64(99)))
-            of = np.repeat(np.arange(n), groups)
+            total, of = total.reshape(-1, self.parts), np.repeat(np.arange(n), groups)
             group = np.arange(len(of)) - np.repeat(np.cumsum(groups) - groups, groups)
-            total = total.reshape(-1, self.parts)
             for number, choice in enumerate(self.choices):
-                label = ((band[of] << 40) + group * len(self.choices) + number).astype(np.uint64)
-                together = np.zeros(len(of), np.uint64)
+                together = mix(((band[of] << 40) + group * len(self.choices) + number).astype(np.uint64))
                 for c in choice:
                     together = mix(together + total[:, c])
                 owners.append(of)
-                out.append(mix(together ^ mix(label)))
-        return np.concatenate(owners), np.concatenate(out)
+                bands.append(band[of])
+                out.append(together)
+        return np.concatenate(owners), np.concatenate(bands), np.concatenate(out)
 
 
 def _kept(df: DataFrame, name: str) -> DataFrame:
@@ -133,10 +141,20 @@ def similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar."""
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-    with_b = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    return with_b.where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
+    """The pairs (``a``, ``b``) whose sets are similar.
+
+    Sets that differ too much already in the part of their shingles whose hash ends in
+    0 are dropped before whole sets are sent.
+    """
+    def beside(df: DataFrame, column: str) -> DataFrame:
+        for side in ("a", "b"):
+            own = sets.select(F.col("node").alias(side), F.size("shingles").alias(f"size_{side}"), F.col(column).alias(f"of_{side}"))
+            df = df.join(own, side)
+        return df
+
+    apart = "size(of_a) + size(of_b) - 2 * size(array_intersect(of_a, of_b))"
+    near = beside(pairs.select("a", "b"), "some").where(f"({apart}) * {100 + percent}L <= (size_a + size_b) * {100 - percent}L").select("a", "b")
+    return beside(near, "shingles").where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
 
 
 def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -190,9 +208,9 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         for batch in batches:
             for texts in pieces(batch.column(0)):
                 of, shingles = shingle_sets(texts, shingle)
-                owner, signature = scheme.signatures(of, shingles, len(texts))
+                owner, band, signature = scheme.signatures(of, shingles, len(texts))
                 node = _set_hash(of, shingles, len(texts))[owner]
-                yield pa.record_batch([pa.array(signature.astype(np.int64)), pa.array(node)], names=["signature", "node"])
+                yield pa.record_batch([pa.array(signature.astype(np.int64)), pa.array(node), pa.array(scheme.least[band])], names=["signature", "node", "least"])
 
     @F.arrow_udf("array<long>")
     def shingles_of(column: pa.Array) -> pa.Array:
@@ -204,16 +222,22 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
     members = _kept(rows.mapInArrow(describe, f"key {key_type}, n_shingles long, node long"), "members")
-    signed = rows.select("text").mapInArrow(sign, "signature long, node long")
+    signed = rows.select("text").mapInArrow(sign, "signature long, node long, least long")
     hubs = signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("signature", "hub")
+    # ``least`` grows with the band, so it also tells a node's two bands apart.
     shared = _kept(signed.join(hubs, "signature").distinct(), "shared")
+    enough = shared.groupBy("node", "least").agg(F.count("*").alias("n")).where("n >= least").select("node", "least")
+    shared = _kept(shared.join(enough, ["node", "least"]).select("signature", "node"), "similar")
+    hubs = shared.groupBy("signature").agg(F.min("node").alias("hub"))
+    shared = shared.join(hubs, "signature")
     to_hub = shared.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.count("*").alias("signatures"))
     to_hub = _kept(to_hub, "pairs")
 
     nodes = to_hub.select(F.col("a").alias("node")).union(to_hub.select("b")).distinct()
     chosen = _kept(members.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key")), "chosen")
     wanted = F.broadcast(chosen) if chosen.count() <= SENT_NODES else chosen
-    sets = _kept(rows.join(wanted, "key").select("node", shingles_of("text").alias("shingles")).dropDuplicates(["node"]), "sets")
+    sets = rows.join(wanted, "key").select("node", shingles_of("text").alias("shingles")).dropDuplicates(["node"])
+    sets = _kept(sets.withColumn("some", F.filter("shingles", lambda x: x % 8 == 0)), "sets")
 
     # The hub that shares most signatures comes first; the others count only where that leaves nodes apart.
     best = to_hub.groupBy("a").agg(F.max_by("b", "signatures").alias("b"))
