@@ -44,8 +44,12 @@ class WordModel:
     weight: float = 0.7
 
     def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Bits per word: bigram share ``weight`` where the word before is known, rest from add-one word counts."""
-        alone = (self.word[word] + 1.0) / (self.word.sum() + len(self.word))
+        """Bits per word: bigram share ``weight`` where the word before is known, rest from word counts.
+
+        Unseen words together get as much as there are different words (Witten-Bell).
+        """
+        total, kinds = self.word.sum(dtype=np.float64), max(np.count_nonzero(self.word), 1)
+        alone = (self.word[word] + kinds / len(self.word)) / (total + kinds)
         known = self.context[before]
         share = np.where(known > 0, self.weight, 0.0)
         return -np.log2(share * np.minimum(self.pair[pair] / np.maximum(known, 1), 1) + (1 - share) * alone)
