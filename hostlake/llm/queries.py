@@ -33,13 +33,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition statistics of every document, and whether basic limits and rules learned from ``labels`` keep it."""
     documents = table(spark, folder, "documents")
-    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = rules.text_statistics(documents.join(labels, "doc_id").withColumn("bad", F.col("quality") == 0), keep=("bad",))
-    folder = new_work_dir(spark, "rules")
-    labelled.write.parquet(f"{folder}/labelled")
-    learned = rules.learn_rules(spark.read.schema(labelled.schema).parquet(f"{folder}/labelled"), "bad")
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
+    # The statistics are kept, so texts are read once and only counts meet the labels.
+    statistics, path = rules.text_statistics(documents), f"{new_work_dir(spark, 'rules')}/statistics"
+    statistics.write.parquet(path)
+    statistics = spark.read.schema(statistics.schema).parquet(path)
+    learned = rules.learn_rules(statistics.join(labels, "doc_id"), "bad")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    out = rules.text_statistics(documents).withColumns({"base_failed": failed, "rule": rules.rejecting_rule(learned)})
+    out = statistics.withColumns({"base_failed": failed, "rule": rules.rejecting_rule(learned)})
     return out.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule",
