@@ -30,6 +30,15 @@ def bytes_to_text(byte_values: Column) -> Column:
     return F.array_join(repaired, REPLACEMENT)
 
 
+def _byte(number: Column) -> Column:
+    """Integer part of a VARIANT number modulo 256, also beyond the range of 64-bit integers."""
+    exact, rough = F.try_variant_get(number, "$", "decimal(38,9)"), F.try_variant_get(number, "$", "double")
+    whole = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact))
+    return F.coalesce(
+        F.pmod(F.try_variant_get(number, "$", "bigint"), F.lit(256)), F.pmod(whole, F.lit(256)).cast("bigint"), F.pmod(rough, F.lit(256.0)).cast("bigint")
+    )
+
+
 def decode_message(message: Column) -> Column:
     """Decode a VARIANT message: strings pass, arrays of numbers are bytes, anything else is NULL.
 
@@ -38,7 +47,7 @@ def decode_message(message: Column) -> Column:
     kind = F.schema_of_variant(message)
     items = F.try_variant_get(message, "$", "array<variant>")
     all_numbers = F.forall(items, lambda e: F.schema_of_variant(e).rlike(_NUMBER_TYPE))
-    byte_values = F.transform(items, lambda e: F.pmod(F.try_variant_get(e, "$", "bigint"), F.lit(256)))
+    byte_values = F.transform(items, _byte)
     complete = F.forall(byte_values, lambda b: b.isNotNull())
     return (
         F.when(kind == "STRING", F.variant_get(message, "$", "string"))

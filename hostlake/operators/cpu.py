@@ -63,7 +63,7 @@ def parse_cpu(snaps: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     def row(t: Column) -> Column:
         label = F.get(t, 0)
-        cpu = F.when(label == "cpu", F.lit("all")).otherwise(F.substring(label, 4, 1 << 20))
+        cpu = F.when(label == "cpu", F.lit("all")).otherwise(F.substr(label, F.lit(4)))
         values = [F.get(t, i + 1).try_cast("bigint").alias(name) for i, name in enumerate(COUNTERS)]
         return F.struct(cpu.alias("cpu"), *values)
 

@@ -212,7 +212,7 @@ def heavy_identifiers(records: DataFrame, share: float = 0.05) -> DataFrame:
 TEMPLATE_MASKS = [
     (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
     (r"\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]+)?\b", "<ip>"),
-    (r"\b[0-9a-fA-F]*[0-9][0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*\b|\b[0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*[0-9][0-9a-fA-F]*\b", "<hex>"),
+    (r"\b(?=[a-fA-F]*[0-9])(?=[0-9]*[a-fA-F])[0-9a-fA-F]++\b", "<hex>"),
     (r"(?:/[^\s/\"']+){2,}", "<path>"),
     (r"\"[^\"]*\"", "<str>"),
     (r"[-+]?\b[0-9]+(?:\.[0-9]+)?\b", "<num>"),

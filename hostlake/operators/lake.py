@@ -38,11 +38,15 @@ def check_schema(df: DataFrame, expected: StructType) -> None:
         raise ValueError("schema check failed: " + "; ".join(problems))
 
 
+#: Rows per file in batch writes: some hundred MB of compressed journal records.
+FILE_ROWS = 2_000_000
+
+
 def default_schema(source: str) -> StructType:
     return JOURNAL_WRITTEN if source == "journal" else CPU_TABLE
 
 
-def write_lake(df: DataFrame, root: str, source: str, max_rows: int = 10_000,
+def write_lake(df: DataFrame, root: str, source: str, max_rows: int = FILE_ROWS,
                schema: StructType | None = None) -> str:
     """Append ``df`` under ``root/source=<source>/date=/hour=`` and return that folder.
 
@@ -73,7 +77,7 @@ def write_lake(df: DataFrame, root: str, source: str, max_rows: int = 10_000,
     return target
 
 
-def write_and_read(df: DataFrame, root: str, source: str, max_rows: int = 10_000) -> DataFrame:
+def write_and_read(df: DataFrame, root: str, source: str, max_rows: int = FILE_ROWS) -> DataFrame:
     """``write_lake`` followed by a read of that source's committed files."""
     write_lake(df, root, source, max_rows)
     return read_lake(df.sparkSession, root, source)
@@ -141,7 +145,7 @@ def partition_drift(stored: DataFrame) -> DataFrame:
 REFILED = StructType(list(JOURNAL_TABLE.fields) + [StructField("host", StringType(), True)])
 
 
-def lake_refile(stored: DataFrame, root: str, max_rows: int = 10_000) -> DataFrame:
+def lake_refile(stored: DataFrame, root: str, max_rows: int = FILE_ROWS) -> DataFrame:
     """Rewrite stored journal rows into a new lake under ``root``, each under its own UTC hour, and read it back.
 
     The old lake is only read; torn files are not carried over because

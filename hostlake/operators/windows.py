@@ -46,7 +46,7 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_s: float, bucket:
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"prev_{ts}"))
     p = p.withColumn("_start", F.col(f"prev_{ts}").isNull() | (gap > int(gap_s * 1_000_000)))
     p = p.withColumn("_bucket", bucket)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     p = p.withColumn("_run_start", F.max(F.when(F.col("_start"), F.col(ts))).over(w))
     starts = p.groupBy(*keys, "_bucket").agg(F.max(F.when(F.col("_start"), F.col(ts))).alias("_last_start"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,7 @@ def write_cursor_table(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version of the cursor table under ``root``; return its folder."""
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/version={version}"
-    df.coalesce(1).write.mode("error").option("compression", "zstd").parquet(path)
+    df.write.mode("error").option("compression", "zstd").parquet(path)
     return path
 
 

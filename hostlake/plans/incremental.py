@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hostlake import fs
 from hostlake.operators import journal as J
-from hostlake.operators.lake import write_lake
+from hostlake.operators.lake import FILE_ROWS, write_lake
 from hostlake.plans.cursors import read_cursor_table, write_cursor_table
 from hostlake.schemas import JOURNAL_COLUMNS, JOURNAL_WRITTEN
 from hostlake.sources.lake import read_lake
@@ -31,28 +31,26 @@ def positions(saves: DataFrame, stored: DataFrame, cursor_table: DataFrame | Non
 
 
 def journal_incremental_ingest(raw: DataFrame, stored: DataFrame, saves: DataFrame, lake_root: str,
-                               cursor_root: str, max_rows: int = 10_000) -> DataFrame:
+                               cursor_root: str, max_rows: int = FILE_ROWS) -> DataFrame:
     """Append accepted landed records above each journal's position to the lake, then advance the cursors.
 
-    ``stored`` is the existing lake's stored rows.  Rows already appended by
-    earlier runs into ``lake_root`` count as stored too, and the cursor table
-    under ``cursor_root`` is rewritten only after the append commits, so a
-    second run with no new lines appends nothing, and a run that died between
-    the append and the cursor write is repaired by the next one.  Returns the
-    rows appended by this run, read back.
+    ``stored`` is the existing lake's stored rows.  Positions come from it, the
+    saved cursors and the cursor table under ``cursor_root``, which is rewritten
+    only after the append commits.  Lines above a position that an earlier run
+    already put into ``lake_root`` are told by file and line number, so a run
+    that died with only some of its files visible is completed by the next one,
+    without a gap and without repeating a row.  Returns the rows appended by
+    this run, read back.
     """
     spark = raw.sparkSession
     have = read_cursor_table(spark, cursor_root)
-    known = stored.select("seqnum_id", "seqnum", "cursor")
-    if fs.exists(spark, f"{lake_root.rstrip('/')}/source=journal"):
-        # Rows appended by a run that died before its cursor write still count,
-        # so a rerun never appends them twice.
-        earlier = read_lake(spark, lake_root, "journal", schema=APPENDED)
-        known = known.unionByName(earlier.select("seqnum_id", "seqnum", "cursor"))
-    pos = positions(saves, known, have)
+    pos = positions(saves, stored.select("seqnum_id", "seqnum", "cursor"), have)
     parsed = J.parse_journal(raw, keep=["file_path", "line_no", "host"])
     j = parsed.join(pos, on="seqnum_id", how="left")
     new = j.where(F.col("position").isNull() | (F.col("seqnum") > F.col("position"))).drop("position")
+    if fs.exists(spark, f"{lake_root.rstrip('/')}/source=journal"):
+        earlier = read_lake(spark, lake_root, "journal", schema=APPENDED).select("file_path", "line_no")
+        new = new.join(earlier, on=["file_path", "line_no"], how="left_anti")
     run = F.lit(uuid.uuid4().hex)
     write_lake(new.withColumn("run_id", run), lake_root, "journal", max_rows, schema=APPENDED)
     appended_all = read_lake(spark, lake_root, "journal", schema=APPENDED)
@@ -67,7 +65,7 @@ def journal_incremental_ingest(raw: DataFrame, stored: DataFrame, saves: DataFra
     return appended
 
 
-def journal_lake_merge(landed: DataFrame, stored: DataFrame, lake_root: str, max_rows: int = 10_000) -> DataFrame:
+def journal_lake_merge(landed: DataFrame, stored: DataFrame, lake_root: str, max_rows: int = FILE_ROWS) -> DataFrame:
     """Insert landed records whose (seqnum_id, seqnum) is not stored yet; stored rows are never rewritten.
 
     ``landed`` is first-landed records (``dedup_landed_journal``).  Earlier

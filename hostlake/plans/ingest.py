@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hostlake.operators import cpu as C
 from hostlake.operators import journal as J
-from hostlake.operators.lake import write_lake
+from hostlake.operators.lake import FILE_ROWS, write_lake
 from hostlake.operators.routing import profile_routes
 from hostlake.plans.cursors import write_cursor_table
 from hostlake.sources.lake import read_lake
@@ -40,7 +40,7 @@ def _check(out_root: str, max_rows: int) -> None:
         raise ValueError("max_rows must be positive")
 
 
-def journal_ingest(raw: DataFrame, out_root: str, max_rows: int = 10_000) -> IngestResult:
+def journal_ingest(raw: DataFrame, out_root: str, max_rows: int = FILE_ROWS) -> IngestResult:
     """Landed journal lines to ``out_root/lake/source=journal``, rejects, failure counts and cursors.
 
     Law: written rows + rejects + blank lines = input lines.
@@ -60,7 +60,7 @@ def journal_ingest(raw: DataFrame, out_root: str, max_rows: int = 10_000) -> Ing
     return IngestResult(written, lake, rejects_path, {"counts": counts_path, "cursors": cursors})
 
 
-def cpu_ingest(snaps: DataFrame, out_root: str, max_rows: int = 10_000, limit: int = 5) -> IngestResult:
+def cpu_ingest(snaps: DataFrame, out_root: str, max_rows: int = FILE_ROWS, limit: int = 5) -> IngestResult:
     """Landed snapshots to ``out_root/lake/source=cpu``, rejected snapshots and failure streaks.
 
     Streaks come from the written rows and rejects: a sample with stored rows

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from hostlake.schemas import JOURNAL_LINES, STAT_SNAPSHOTS
 
 
+INPUT_PARTITIONS = "hostlake.input.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than the cluster has cores.
+    """Deal a batch input to as many partitions as the session setting ``hostlake.input.partitions`` says.
 
-    Parsing is CPU-bound, and a few large row groups would leave most cores
-    idle.  Inputs with at least one split per core, which is every input at
-    fleet scale, pass through without a shuffle.
+    Unset, which is right for inputs of many files or row groups, nothing is
+    shuffled.  Parsing is CPU-bound, so for a few large row groups the setting
+    puts idle cores to use.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def _parquet(spark: SparkSession, path: str, schema, stream: bool, max_files: int | None,

@@ -1,6 +1,7 @@
 """Edge cases on small rows built here (records and snapshots are made up for the test)."""
 
 import datetime as dt
+import time
 import json
 
 import pytest
@@ -148,12 +149,12 @@ def test_reconcile_flags_missing_total(spark):
 
 
 def test_routing_drops_unregistered(spark):
-    events = spark.createDataFrame([("a", 1), ("b", 2), ("ghost", 3), ("a", 4)], "source string, n int")
-    routes = spark.createDataFrame([("p", "a", 10, 10), ("p", "b", 10, 10)], "profile string, source string, max_rows bigint, max_age_ms bigint")
+    events = spark.createDataFrame([("disk", 7), ("disk", 8), ("fan", 9), ("net", 10), (None, 11)], "source string, n int")
+    routes = spark.createDataFrame([("p", "net", 10, 10), ("p", "disk", 10, 10)], "profile string, source string, max_rows bigint, max_age_ms bigint")
     routed, report = K.route_by_source(events, routes, "p")
-    assert sorted(r.n for r in routed["a"].collect()) == [1, 4]
-    assert sorted(r.n for r in routed["b"].collect()) == [2]
-    assert {r.source: (r.registered, r.rows) for r in report.collect()}["ghost"] == (False, 1)
+    assert set(routed) == {"disk", "net"}
+    assert {name: sorted(r.n for r in rows.collect()) for name, rows in routed.items()} == {"disk": [7, 8], "net": [10]}
+    assert {r.source: (r.registered, r.rows) for r in report.collect()}["fan"] == (False, 1)
     bad = spark.createDataFrame([("q", "a", 0, 10), ("d", "a", 1, 1), ("d", "a", 2, 2)], routes.schema)
     with pytest.raises(K.InvalidProfile):
         K.profile_routes(bad, "q")
@@ -200,3 +201,20 @@ def test_scan_time_range_keeps_drifted_rows(spark):
     assert [r.seqnum for r in L.scan_time_range(rows, start, end).collect()] == [1]
     assert [r.seqnum for r in L.scan_time_range(rows, start, end, slack_hours=0).collect()] == []
     assert [r.seqnum for r in L.scan_time_range(rows, start, end, slack_hours=2).collect()] == [1]
+
+
+def test_messages_of_numbers_beyond_64_bits_are_bytes(spark):
+    # Multiples of 256 beyond the range, and one more than such a multiple.
+    (r,) = parse_one(spark, '"MESSAGE":[104,1e30,105.9,18446744073709551721]')
+    assert r.message == "h\0ii"
+
+
+def test_template_masks_are_fast_on_long_hex_text(spark):
+    from hostlake.operators.journal_reports import message_template
+
+    texts = ["dev 3f2a9c up", "run deadbeef in 12 ms", "face 0123456789 ab1", "a1" * 9_500 + "g"]
+    df = spark.createDataFrame([(t,) for t in texts], "m string").select(message_template("m").alias("t"))
+    df.where("t is null").count()
+    began = time.time()
+    assert [r.t for r in df.collect()] == ["dev <hex> up", "run deadbeef in <num> ms", "face <num> <hex>", texts[3]]
+    assert time.time() - began < 5

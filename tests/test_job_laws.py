@@ -1,6 +1,7 @@
 """Repeatability and safety rules of the writing jobs, on whole sf0.01 tables."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,20 @@ def test_incremental_ingest_second_run_appends_nothing(spark, folder, tmp_path):
     assert third.count() == 0
 
 
+def test_incremental_ingest_completes_a_half_visible_append(spark, folder, tmp_path):
+    raw, stored, saves = jobs.lines(spark, folder), jobs.stored_journal(spark, folder), jobs.saves(spark, folder)
+    whole = I.journal_incremental_ingest(raw, stored, saves, str(tmp_path / "whole"), str(tmp_path / "c1"))
+    due = {(r.file_path, r.line_no) for r in whole.select("file_path", "line_no").collect()}
+    # Only the newest day of an append became visible before the run died, and no cursor was written.
+    day = max(p.name for p in (tmp_path / "whole/source=journal").glob("date=*"))
+    shutil.copytree(tmp_path / "whole/source=journal" / day, tmp_path / "half/source=journal" / day)
+    visible = {(r.file_path, r.line_no) for r in spark.read.parquet(str(tmp_path / "half/source=journal")).collect()}
+    assert visible and visible < due
+    rest = I.journal_incremental_ingest(raw, stored, saves, str(tmp_path / "half"), str(tmp_path / "c2"))
+    repaired = [(r.file_path, r.line_no) for r in rest.select("file_path", "line_no").collect()]
+    assert len(repaired) == len(set(repaired)) and set(repaired) == due - visible
+
+
 def test_lake_merge_is_idempotent(spark, folder, tmp_path):
     landed = J.dedup_landed_journal(jobs.lines(spark, folder))
     stored = jobs.stored_journal(spark, folder)

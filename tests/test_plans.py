@@ -1,6 +1,7 @@
 """Physical plan checks: one JSON parse, no Python, no shuffle in parsing, pruning in scans."""
 
 import datetime as dt
+import re
 
 from hostlake import jobs
 from hostlake.operators import cpu as C
@@ -44,8 +45,11 @@ def test_time_scan_prunes_partitions(spark, data_dir, tmp_path):
     lake = read_lake(spark, str(tmp_path), "journal")
     start = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
     q = L.scan_time_range(lake, start, start + dt.timedelta(hours=6), slack_hours=0)
+    length = "spark.sql.maxMetadataStringLength"
+    spark.conf.set(length, "10000")
     text = q._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in text or "PartitionFilters: [" in text
+    spark.conf.unset(length)
+    assert re.search(r"PartitionFilters: \[[^\]]*date#\d+", text)
     assert "PushedFilters: [IsNotNull(ts)" in text
     full = rows.where((rows.ts >= start.replace(tzinfo=None)) & (rows.ts < (start + dt.timedelta(hours=6)).replace(tzinfo=None))).count()
     assert q.count() == full
