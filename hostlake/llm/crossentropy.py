@@ -70,9 +70,10 @@ def count_words(documents: DataFrame, text: str = "text", bits: int = 20) -> Wor
         yield pa.record_batch([pa.array(slot.astype(np.int32)), *(pa.array(x[slot]) for x in totals)], names=["slot", "word", "context", "pair"])
 
     rows = documents.select(F.col(text).alias("text")).where("text is not null").mapInArrow(count, "slot int, word long, context long, pair long")
-    counts = rows.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("word", "context", "pair")]).toPandas()
+    counts = rows.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("word", "context", "pair")]).toArrow()
     tables = np.zeros((3, size), np.float32)
-    tables[:, counts["slot"].to_numpy(np.int64)] = counts[["word", "context", "pair"]].to_numpy().T
+    for table, column in zip(tables, ("word", "context", "pair")):
+        table[counts["slot"].to_numpy()] = counts[column].to_numpy()
     return WordModel(*tables)
 
 
