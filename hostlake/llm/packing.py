@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostlake.session import new_work_dir
+
 #: Lengths up to 2 * FINE are told apart exactly, longer ones to one part in FINE.
 FINE = 128
 #: Documents numbered together within a bucket, on average.
@@ -54,6 +56,10 @@ def pack(documents: DataFrame, length: Column, key: str = "doc_id", buckets: int
     a batch of its own.  A null length counts as 0.  Repeated rows are packed each.
     """
     rows = documents.select(F.col(key).alias("key"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"))
+    # Lengths are kept, so they are computed once and all further work reads two numbers per document.
+    path = f"{new_work_dir(documents.sparkSession, 'packing')}/lengths"
+    rows.write.parquet(path)
+    rows = documents.sparkSession.read.schema(rows.schema).parquet(path)
     rows = rows.withColumn("step", length_step(F.col("n_tokens")))
     histogram = rows.groupBy("step").agg(F.count("*").alias("n"), F.sum("n_tokens").alias("total")).orderBy("step").toPandas()
     ends = best_boundaries(*(histogram[c].to_numpy() for c in ("step", "n", "total")), buckets) if len(histogram) else [0]
