@@ -496,3 +496,23 @@ def latest_cursors_stream(spark, folder):
 
 def host_silence_gaps(spark, folder):
     return X.host_silence_gaps(records(spark, folder, ["host", "ts"]), snapshots(spark, folder))
+
+
+def unit_restart_loops(spark, folder):
+    configure(spark)
+    raw = S.read_journal(spark, _path(folder, "vm_manager_lines"))
+    return R.restart_loops(J.journal_records(raw, ["host", "boot_id", "monotonic_ts", "ts", "message", "fields"]))
+
+
+def cpu_steal_hotspots(spark, folder):
+    configure(spark)
+    return C.steal_hotspots(C.cpu_usage(C.parse_cpu(S.read_cpu_snapshots(spark, _path(folder, "vm_snapshots")))))
+
+
+def logins_after_failures(spark, folder):
+    return R.logins_after_failures(records(spark, folder, ["seqnum_id", "seqnum", "host", "ts", "syslog_identifier", "message"]))
+
+
+def new_error_messages(spark, folder):
+    landed = records(spark, folder, ["host", "ts", "priority", "message", "systemd_unit"])
+    return R.new_error_messages(landed, stored_journal(spark, folder))

@@ -289,3 +289,13 @@ def busy_anomalies(train: DataFrame, score: DataFrame, threshold: float = 3.0) -
     s = _valid_total(score).join(model, on="host", how="inner")
     s = s.withColumn("z", (F.col("busy") - F.col("mean")) / F.col("std"))
     return s.where(F.abs(F.col("z")) > threshold).select("host", "boot_id", "ts", "busy", "mean", "std", "z")
+
+
+def steal_hotspots(usage: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Per host and UTC hour with an interval whose steal share exceeds ``threshold``: how many, the highest, and the hour's share."""
+    share = F.col("d_steal") / F.col("total")
+    hours = _valid_total(usage).groupBy("host", F.date_trunc("hour", F.col("ts")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("intervals"), F.count_if(share > threshold).alias("hot_intervals"),
+        F.max(share).alias("max_steal"), (F.sum("d_steal") / F.sum("total")).alias("steal"),
+    )
+    return hours.where(F.col("hot_intervals") > 0)

@@ -170,6 +170,8 @@ SEQ_BUCKET = 1 << 16
 def realtime_regressions(records: DataFrame) -> DataFrame:
     """Records whose ts is earlier than that of the record with the next lower seqnum of their journal."""
     bucket = F.floor(F.col("seqnum") / F.lit(SEQ_BUCKET))
+    # With null keys out before the rows are used twice, both uses have the same plan and share one parse.
+    records = records.where("seqnum_id is not null and seqnum is not null")
     p = previous_row(records.select("seqnum_id", "seqnum", "ts"), ["seqnum_id"], "seqnum", bucket, ["ts"])
     back = p.where(F.col("prev_seqnum").isNotNull() & (F.col("ts") < F.col("prev_ts")))
     return back.select(
@@ -233,3 +235,58 @@ def message_templates(records: DataFrame) -> DataFrame:
     return r.groupBy("template", "systemd_unit").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("host").alias("hosts"), F.min("message").alias("example")
     )
+
+
+def restart_loops(records: DataFrame, gap_s: int = 60) -> DataFrame:
+    """Runs of two or more start and stop messages of one unit in one boot, each less than ``gap_s`` seconds after the last.
+
+    ``records`` are the service manager's; the unit is their ``UNIT`` field.  The
+    order is that of the monotonic clock, so steps of the wall clock do not matter.
+    """
+    r = _fields_variant(records.where(F.col("message").startswith("Started ") | F.col("message").startswith("Stopped ")))
+    r = r.select("host", "boot_id", variant_string(F.col("_f"), "UNIT").alias("unit"), "monotonic_ts", "ts",
+                 F.timestamp_micros("monotonic_ts").alias("_uptime"), F.col("message").startswith("Started ").alias("_started"))
+    r = r.where(F.col("boot_id").isNotNull() & F.col("unit").isNotNull())
+    longest = (gap_s * 1_000_000 - 0.5) / 1_000_000
+    s = gap_sessions(r, ["host", "boot_id", "unit"], "_uptime", longest, F.date_trunc("hour", F.col("_uptime")))
+    runs = s.groupBy("host", "boot_id", "unit", "session_start").agg(
+        F.min("monotonic_ts").alias("start_monotonic"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count_if("_started").alias("starts"), F.count_if(~F.col("_started")).alias("stops"),
+    )
+    return runs.where(F.col("starts") + F.col("stops") > 1).drop("session_start")
+
+
+def logins_after_failures(records: DataFrame, within_s: int = 3600) -> DataFrame:
+    """Accepted SSH logins whose address failed a password on any host in the ``within_s`` seconds before.
+
+    Events are split by address and time slice, and failures also count in the slice
+    after their own, so one busy address is spread over many tasks.
+    """
+    address = F.when(F.col("message").contains(" from "), F.regexp_extract("message", r" from (\S+)", 1))
+    failed = F.col("message").startswith("Failed password for ")
+    r = records.where((F.col("syslog_identifier") == "sshd") & (failed | F.col("message").startswith("Accepted ")))
+    r = r.select("seqnum_id", "seqnum", "host", "ts", address.alias("address"), failed.alias("_failed"), F.unix_micros("ts").alias("_us"))
+    span = within_s * 1_000_000
+    own = F.floor(F.col("_us") / span)
+    r = r.where("address <> ''").withColumn("_slice", F.explode(F.when(F.col("_failed"), F.array(own, own + 1)).otherwise(F.array(own))))
+    before = Window.partitionBy("address", "_slice").orderBy("_us").rangeBetween(-span, -1)
+    seen = r.select(
+        "*", F.count_if("_failed").over(before).alias("failures"),
+        F.size(F.collect_set(F.when(F.col("_failed"), F.col("host"))).over(before)).cast("long").alias("failed_hosts"),
+        F.max(F.when(F.col("_failed"), F.col("ts"))).over(before).alias("last_failure_ts"),
+    )
+    return seen.where(~F.col("_failed") & (F.col("failures") > 0)).drop("_failed", "_us", "_slice")
+
+
+def new_error_messages(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Kinds of error message (digits masked) per systemd unit that are in ``landed`` but not in ``stored``."""
+    def errors(records: DataFrame) -> DataFrame:
+        kept = records.where(is_error(F.col("priority")) & F.col("message").isNotNull())
+        return kept.withColumn("signature", F.regexp_replace("message", "[0-9]+", "#"))
+
+    new = errors(landed).groupBy("systemd_unit", "signature").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("host").alias("hosts"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+    known = errors(stored).select(F.col("systemd_unit").alias("_unit"), F.col("signature").alias("_signature")).distinct()
+    return new.join(known, F.col("systemd_unit").eqNullSafe(F.col("_unit")) & (F.col("signature") == F.col("_signature")), "left_anti")
