@@ -10,7 +10,8 @@ start, however many texts have them.
 Nodes that share a signature are compared with one of them, the hub, not with each
 other, so a group of near copies costs as much as its size.  Pairs whose nodes are
 not connected after that and could still be linked are found through their rarest
-shingles and compared exactly, so no link between groups is lost.
+shingles and compared exactly, so no link between groups is lost.  Random small parties
+go first: they connect most of a large group, and few pairs are left for the full comparison.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from hostlake.session import new_work_dir
 BAND = 1.5
 #: Nodes up to this count (16 bytes each) are sent to all executors instead of shuffling the texts to them.
 SENT_NODES = 2_000_000
+#: Nodes with a rare shingle in common meet in parties of about this size, this many times, before all that are still apart are compared.
+PARTY, TURNS = 16, 2
 
 _ID = np.uint64(52)
 
@@ -165,8 +168,8 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.where("in_a <> in_b")
 
 
-def _rare_pairs(contested: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of contested nodes in different components that share one of their rarest shingles.
+def _rare_shingles(contested: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each contested node: ``node``, ``size`` of its set, ``place`` and ``shingle``.
 
     Similar sets of sizes s and t have at least o = (s + t) * percent / (100 + percent)
     shingles in common, so with shingles in one order for all, rarest first, they share
@@ -177,12 +180,28 @@ def _rare_pairs(contested: DataFrame, sets: DataFrame, labels: DataFrame, percen
     count = own.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("uses"))
     ordered = single.join(count, "shingle").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("order"))
     first = F.expr(f"slice(order, 1, size - cast(ceil(size * {percent} / 100) as int) + 1)")
-    prefix = ordered.select("node", "size", F.posexplode(first).alias("place", "x")).where("x.uses > 1").select("node", "size", "place", F.col("x.shingle").alias("shingle"))
-    prefix = prefix.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    a, b = (prefix.select(*[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "place", "component")], "shingle") for s in "ab")
+    return ordered.select("node", "size", F.posexplode(first).alias("place", "x")).where("x.uses > 1").select("node", "size", "place", "x.shingle")
+
+
+def _rare_pairs(rare: DataFrame, labels: DataFrame, percent: int, turn: int | None = None) -> DataFrame:
+    """Pairs of nodes in different components that share one of their rarest shingles.
+
+    With a ``turn``, the nodes of a shingle meet only in random small parties, other ones
+    each turn, so their pairs are as many as the nodes.  Without it, all pairs come; a
+    shingle's largest component then meets the others but not itself.
+    """
+    named = rare.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    party = F.lit(0) if turn is None else F.pmod(F.xxhash64("node", "shingle", F.lit(turn)), F.ceil(F.col("uses") / PARTY))
+    named = named.withColumn("party", party.cast("long"))
+    others = named
+    if turn is None:
+        shares = named.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+        largest = shares.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("components"))
+        others = named.join(largest.where("components > 1"), "shingle").where("component <> largest")
+    a, b = (df.select(*[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "place", "component")], "shingle", "party") for df, s in ((named, "a"), (others, "b")))
     need = f"ceil((size_a + size_b) * {percent} / {100 + percent})"
-    near = a.join(b, "shingle").where(f"node_a < node_b and component_a <> component_b and place_a <= size_a - {need} and place_b <= size_b - {need}")
-    return near.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    near = a.join(b, ["shingle", "party"]).where(f"component_a <> component_b and place_a <= size_a - {need} and place_b <= size_b - {need}")
+    return near.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, percent: int = 85) -> DataFrame:
@@ -251,7 +270,12 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     split = named.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")).where("least <> most and n > 2")
     contested = _kept(shared.join(split, "signature", "left_semi").select("node").distinct(), "contested")
     if not contested.isEmpty():
-        labels = components(links.union(_linked(_rare_pairs(contested, sets, labels, percent), sets, percent)))
+        rare = _kept(_rare_shingles(contested, sets, percent), "rare")
+        rare = _kept(rare.join(rare.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"), "shingle"), "used")
+        for turn in range(TURNS):
+            links = _kept(links.union(_linked(_rare_pairs(rare, labels, percent, turn), sets, percent)), "met")
+            labels = components(links)
+        labels = components(links.union(_linked(_rare_pairs(rare, labels, percent), sets, percent)))
 
     grouped = members.where("n_shingles > 0").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("key").alias("component_id"), F.count("*").alias("n")).where("n > 1").select("component", "component_id")
