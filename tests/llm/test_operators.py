@@ -79,6 +79,15 @@ def test_chains_of_copies_are_one_group_though_their_ends_differ(spark):
     assert got.select("component_id").distinct().count() == 1
 
 
+def test_group_whose_members_resemble_only_some_others(spark):
+    """Made-up copies of one text with a few words changed in each, so that pairs lie on both sides of the limit."""
+    rng, base = random.Random(3), [f"w{i}" for i in range(150)]
+    rows = [(k, " ".join(rng.choice("xyz") if i in changed else w for i, w in enumerate(base)))
+            for k in range(150) for changed in [set(rng.sample(range(150), rng.randint(1, 4)))]]
+    got = jaccard.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected_groups(rows, 4, 85)
+
+
 def test_language_on_texts_not_trained_on(spark, docs, empty):
     trees = language.fit_languages(docs)
     unseen = spark.createDataFrame(corpus(seed=2), SCHEMA)
