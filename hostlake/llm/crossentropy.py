@@ -1,105 +1,141 @@
 """Cross-entropy difference between a target and a background word model.
 
-Both models are interpolated word bigram models over one hashed vocabulary of
-2**``bits`` entries, so their losses are in the same units.  A document's score is
-its mean loss per word under the target less that under the background: the lower,
-the more it reads like the target.  The target is much smaller, so its model is half
-made of the background's: words it has not seen cost at most one bit more, whatever
-their number.  The background is counted over every document; hashing bounds the
-models' size, not what is counted.
+Both models are interpolated word bigram models over one vocabulary, the words of all
+documents, so their losses are in the same units.  A document's score is its mean loss
+per word under the target less that under the background: the lower, the more it reads
+like the target.  The target is much smaller, so its model is half made of the
+background's: words it has not seen cost at most one bit more, whatever their number.
+
+Counts are exact and kept by a 64-bit key for every word, context and pair, however many
+there are.  Documents are dealt into chunks; a chunk sends each of its keys once to the
+key's range, where the counts of all chunks are added up, and gets the sums back in the
+order of its keys.  So no table of all keys is ever in one place, and a frequent word or
+pair costs its range no more than one entry per chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from hostlake.llm.bytetext import Texts, mix, pieces, sums, words
+from hostlake.llm.bytetext import mix, pieces, sums, words
 
 START = np.uint64(0x5851F42D4C957F2D)
+#: The lowest bit of a key tells words from contexts and pairs.
+WORD = np.uint64(1)
+TOTALS = ["words", "kinds", "target_words", "target_kinds"]
+
+
+def _keys(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number of every word in lower case, all different keys in order, and each word's places among them.
+
+    The places have three rows: the word, the word before it as a context, and the pair.
+    """
+    of, found, done = [np.zeros(0, np.int64)], [np.zeros((3, 0), np.uint64)], 0
+    for texts in pieces(column):
+        now = words(texts, lower=True)
+        before = np.empty_like(now.hash)
+        before[1:] = now.hash[:-1]
+        before[np.r_[True, now.text[1:] != now.text[:-1]][:len(before)]] = START
+        found.append(np.stack([now.hash | WORD, mix(before ^ START) & ~WORD, mix(now.hash + before * np.uint64(3)) & ~WORD]))
+        of.append(now.text + done)
+        done += len(texts)
+    keys, places = np.unique(np.concatenate(found, 1), return_inverse=True)
+    return np.concatenate(of), keys, places.reshape(3, -1)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed, all highest bytes together and so on, which suits sorted and small numbers; their size before it."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(column: pa.ChunkedArray, dtype) -> list[np.ndarray]:
+    out = []
+    for value in column:
+        data = value.as_buffer()
+        planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+        out.append(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel())
+    return out
+
+
+def word_losses(word: np.ndarray, context: np.ndarray, pair: np.ndarray, total: int, kinds: int, vocabulary: int, weight: float = 0.7) -> np.ndarray:
+    """Bits per word, from a model's counts of the word, of the word before as a context, and of the pair.
+
+    The bigram has a share of ``weight`` where the context is known, the word's own count
+    the rest.  Unseen words together get as much as there are different words (Witten-Bell),
+    spread over a vocabulary of so many words.
+    """
+    kinds = max(kinds, 1)
+    alone = (word + kinds / max(vocabulary, 1)) / (total + kinds)
+    share = np.where(context > 0, weight, 0.0)
+    return -np.log2(share * pair / np.maximum(context, 1) + (1 - share) * alone)
+
 
+def loss_differences(documents: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", chunk_bytes: int = 1 << 22) -> DataFrame:
+    """``key``, ``n_words``, ``target_loss``, ``background_loss`` (bits per word) and ``difference`` of every document.
 
-def _slots(texts: Texts, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word slot, slot of the word before and slot of the pair, for every word in lower case."""
-    found = words(texts, lower=True)
-    before = np.empty_like(found.hash)
-    before[1:] = found.hash[:-1]
-    before[np.r_[True, found.text[1:] != found.text[:-1]][:len(before)]] = START
-    shift = np.uint64(64 - bits)
-    return found.text, found.hash >> shift, before >> shift, mix(found.hash + before * np.uint64(3)) >> shift
-
-
-@dataclass
-class WordModel:
-    """Counts of words, of words as contexts, and of pairs, by slot."""
-
-    word: np.ndarray
-    context: np.ndarray
-    pair: np.ndarray
-    weight: float = 0.7
-
-    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Bits per word: bigram share ``weight`` where the word before is known, rest from word counts.
-
-        Unseen words together get as much as there are different words (Witten-Bell).
-        """
-        total, kinds = self.word.sum(dtype=np.float64), max(np.count_nonzero(self.word), 1)
-        alone = (self.word[word] + kinds / len(self.word)) / (total + kinds)
-        known = self.context[before]
-        share = np.where(known > 0, self.weight, 0.0)
-        return -np.log2(share * np.minimum(self.pair[pair] / np.maximum(known, 1), 1) + (1 - share) * alone)
-
-
-def count_words(documents: DataFrame, text: str = "text", bits: int = 20) -> WordModel:
-    """Word and pair counts over all documents.  Each task adds up its own before the shuffle."""
-    size = 1 << bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((3, size), np.int64)
-        for batch in batches:
-            for texts in pieces(batch.column(0)):
-                _, word, before, pair = _slots(texts, bits)
-                for k, slots in enumerate((word, before, pair)):
-                    totals[k] += np.bincount(slots.astype(np.int64), minlength=size)
-        slot = np.flatnonzero(totals.any(0))
-        yield pa.record_batch([pa.array(slot.astype(np.int32)), *(pa.array(x[slot]) for x in totals)], names=["slot", "word", "context", "pair"])
-
-    rows = documents.select(F.col(text).alias("text")).where("text is not null").mapInArrow(count, "slot int, word long, context long, pair long")
-    counts = rows.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("word", "context", "pair")]).toArrow()
-    tables = np.zeros((3, size), np.float32)
-    for table, column in zip(tables, ("word", "context", "pair")):
-        table[counts["slot"].to_numpy()] = counts[column].to_numpy()
-    return WordModel(*tables)
-
-
-def loss_difference(text: Column, target: WordModel, background: WordModel) -> Column:
-    """Struct of ``n_words``, ``target_loss``, ``background_loss`` (bits per word) and ``difference``.
-
-    A text that is null or has no word has 0 words and null losses.  Both models must
-    have vocabularies of one size.
+    The background is all documents, the target those whose ``key`` is in ``target``.  A
+    text that is null or has no word has 0 words and null losses.  ``chunk_bytes`` is the
+    text that one chunk holds on average, and bounds a task's memory.
     """
-    if len(target.word) != len(background.word):
-        raise ValueError("the models' vocabularies differ in size")
-    bits = len(target.word).bit_length() - 1
-
-    @F.arrow_udf("struct<n_words:long, target_loss:double, background_loss:double, difference:double>")
-    def scored(column: pa.Array) -> pa.Array:
-        parts = []
-        for texts in pieces(column):
-            of, *slots = _slots(texts, bits)
-            usual = background.losses(*slots)
-            near = 1 - np.log2(np.exp2(-target.losses(*slots)) + np.exp2(-usual))
-            parts.append(np.stack([sums(of, None, len(texts)), *(sums(of, x, len(texts)) for x in (near, usual))]))
-        n, a, b = np.concatenate(parts, 1) if parts else np.zeros((3, 0))
-        none, n_least = n == 0, np.maximum(n, 1)
-        return pa.StructArray.from_arrays(
-            [pa.array(n.astype(np.int64)), *(pa.array(x / n_least, mask=none) for x in (a, b, a - b))],
-            names=["n_words", "target_loss", "background_loss", "difference"],
-        )
-
-    return scored(text)
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    chunks = size // chunk_bytes + 1
+    ranges = chunks // 2 + 8
+    kind = documents.schema[key].dataType
+    dealt = lambda by: F.pmod(F.xxhash64(by), F.lit(chunks)).alias("chunk")
+    # Keys of the target travel to the chunk of their documents, so the texts are moved only once.
+    listed = target.select(F.col(key).cast(kind).alias("key")).where("key is not null")
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(False).alias("listed"))
+    rows = rows.select(F.when(F.col("key").isNull(), dealt("text")).otherwise(dealt("key")).alias("chunk"), "*")
+    rows = rows.unionByName(listed.select(dealt("key"), "key", F.lit(None).cast("string").alias("text"), F.lit(True).alias("listed"))).groupBy("chunk")
+
+    def count(table: pa.Table) -> pa.Table:
+        chunk, own = table["chunk"][0].as_py(), table.filter(pc.invert(table["listed"]))
+        near = pc.is_in(own["key"], value_set=table.filter(table["listed"])["key"].combine_chunks()).to_numpy()
+        of, keys, places = _keys(own["text"])
+        n = np.stack([np.bincount(x.ravel(), minlength=len(keys)).astype(np.int32) for x in (places, places[:, near[of]])])
+        ends = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+        # A range without keys of this chunk gets a row too, as its totals are needed.
+        parts = [slice(a, b) for a, b in zip(ends[:-1], ends[1:])]
+        return pa.table({
+            "range": np.arange(ranges), "chunk": np.full(ranges, chunk), "keys": pa.array([_packed(keys[x]) for x in parts], pa.binary()),
+            **{name: pa.array([_packed(c[x]) for x in parts], pa.binary()) for name, c in zip(("n", "near"), n)},
+        })
+
+    def add(table: pa.Table) -> pa.Table:
+        sent = _unpacked(table["keys"], np.uint64)
+        ends = np.cumsum([len(x) for x in sent])[:-1]
+        sent = np.concatenate(sent)
+        keys, places = np.unique(sent, return_inverse=True)
+        del sent
+        n, near = (np.bincount(places, np.concatenate(_unpacked(table[c], np.int32)), len(keys)).astype(np.int64) for c in ("n", "near"))
+        is_word = (keys & WORD).astype(bool)
+        totals = [f(x[is_word]) for x in (n, near) for f in (np.sum, np.count_nonzero)]
+        return pa.table({
+            "chunk": table["chunk"], "range": table["range"],
+            **{name: pa.array([_packed(x) for x in np.split(c[places], ends)], pa.binary()) for name, c in (("n", n), ("near", near))},
+            **{name: np.full(len(table), x, np.int64) for name, x in zip(TOTALS, totals)},
+        })
+
+    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
+        own, counts = table.filter(pc.invert(table["listed"])), counts.sort_by("range")
+        of, _, places = _keys(own["text"])
+        n, near = (np.concatenate(_unpacked(counts[c], np.int64))[places] for c in ("n", "near"))
+        total, kinds, target_total, target_kinds = (pc.sum(counts[c]).as_py() for c in TOTALS)
+        usual = word_losses(*n, total, kinds, kinds)
+        close = 1 - np.log2(np.exp2(-word_losses(*near, target_total, target_kinds, kinds)) + np.exp2(-usual))
+        n_words, a, b = (sums(of, x, len(own)) for x in (None, close, usual))
+        none, least = n_words == 0, np.maximum(n_words, 1)
+        losses = {name: pa.array(x / least, mask=none) for name, x in (("target_loss", a), ("background_loss", b), ("difference", a - b))}
+        return pa.table({key: own["key"], "n_words": n_words.astype(np.int64), **losses})
+
+    totals = ", ".join(f"{c} long" for c in TOTALS)
+    counted = rows.applyInArrow(count, "range long, chunk long, keys binary, n binary, near binary").groupBy("range")
+    added = counted.applyInArrow(add, f"chunk long, range long, n binary, near binary, {totals}").groupBy("chunk")
+    fields = [StructField(key, kind), StructField("n_words", LongType()), *(StructField(c, DoubleType()) for c in ("target_loss", "background_loss", "difference"))]
+    return rows.cogroup(added).applyInArrow(score, StructType(fields))

@@ -71,9 +71,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_losses(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled as good than like the whole corpus."""
     documents = table(spark, folder, "documents")
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    background, target = crossentropy.count_words(documents), crossentropy.count_words(documents.join(good, "doc_id", "left_semi"))
-    return documents.select("doc_id", crossentropy.loss_difference(F.col("text"), target, background).alias("loss")).select("doc_id", "loss.*")
+    return crossentropy.loss_differences(documents, table(spark, folder, "labels").where("quality = 1"))
 
 
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:

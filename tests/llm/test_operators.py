@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -196,12 +197,44 @@ def test_heuristics_and_scorer_tell_junk_from_prose(spark, empty):
 
 
 def test_losses_prefer_the_target(docs, empty):
-    some = docs.where("lang = 'bb'")
-    loss = crossentropy.loss_difference(F.col("text"), crossentropy.count_words(some, bits=12), crossentropy.count_words(docs, bits=12))
-    mean = dict(docs.where("length(text) > 50").groupBy("lang").agg(F.avg(loss["difference"])).collect())
+    loss = crossentropy.loss_differences(docs, docs.where("lang = 'bb'")).cache()
+    rows = docs.dropDuplicates(["doc_id"]).join(loss, "doc_id")
+    mean = dict(rows.where("length(text) > 50").groupBy("lang").agg(F.avg("difference")).collect())
     assert mean["bb"] + 0.5 < mean["aa"]
-    assert docs.where("text is null or trim(text) = ''").where(loss["difference"].isNotNull()).isEmpty()
-    assert crossentropy.count_words(empty, bits=12).word.sum() == 0
+    assert loss.count() == docs.count()
+    assert rows.where("(text is null or trim(text) = '') and difference is not null").isEmpty()
+    assert crossentropy.loss_differences(empty, empty).isEmpty()
+
+
+def test_losses_equal_those_from_exact_counts(spark):
+    """More different pairs than a table of a million entries could keep apart, in several chunks."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(60_000 * rng.random() ** 3)}" for _ in range(4000)) for _ in range(400)]
+    near, models = set(range(0, 400, 9)), []
+    for chosen in (range(400), near):
+        word, context, pair = Counter(), Counter(), Counter()
+        for i in chosen:
+            now = texts[i].split()
+            before = [None, *now[:-1]]
+            word.update(now), context.update(before), pair.update(zip(before, now))
+        models.append((word, context, pair, sum(word.values()), len(word)))
+    size = models[0][4]
+    assert len(models[0][2]) > 1 << 20
+
+    def chance(model, before, now):
+        word, context, pair, total, kinds = model
+        alone = (word[now] + kinds / size) / (total + kinds)
+        return 0.7 * pair[before, now] / context[before] + 0.3 * alone if context[before] else alone
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = crossentropy.loss_differences(df, spark.createDataFrame([(i,) for i in near], "doc_id long"), chunk_bytes=1 << 20)
+    got = {r.doc_id: r for r in found.collect()}
+    assert len(got) == 400
+    for i in (0, 1, 9, 200, 399):
+        now = texts[i].split()
+        both = [[chance(m, *x) for x in zip([None, *now[:-1]], now)] for m in models]
+        usual, close = -np.log2(both[0]).mean(), -np.log2(np.mean(both, 0)).mean()
+        assert np.allclose([got[i].background_loss, got[i].target_loss, got[i].difference], [usual, close, close - usual])
 
 
 def test_boundaries_are_the_best_of_all():
