@@ -6,11 +6,14 @@ the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlake.llm.jaccard import jaccard_groups
-from hostlake.llm.language import UNKNOWN, fit_languages, identify
+from hostlake.llm.language import fit_languages, identify, rate_limits
 from hostlake.llm.mixing import mix_sources
 from hostlake.llm.packing import pack
 from hostlake.llm.quality import fit_quality, quality_score
@@ -25,8 +28,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is clearly in one of the languages the corpus is labelled with."""
-    found = identify(F.col("text"), fit_languages(docs))
-    return docs.where((found["language"] != UNKNOWN) & (found["score"] >= 0.5))
+    trees = fit_languages(docs)
+    found = identify(F.col("text"), trees)
+    # The score only compares the languages with one another; a text in none of them shows in its rate.
+    near = [(found["language"] == lang) & (found["bits_per_byte"] <= limit) for lang, limit in rate_limits(docs, trees).items()]
+    return docs.where((found["score"] >= 0.5) & reduce(or_, near, F.lit(False)))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hostlake.llm import crossentropy, jaccard, language, mixing, packing, quality, rules, spots, tokens, warc
 
 SYLLABLES = {"aa": ["ba", "lo", "mi", "tu", "ke"], "bb": ["strn", "vlk", "prst", "grz", "chm"]}
@@ -101,6 +102,16 @@ def test_language_on_texts_not_trained_on(spark, docs, empty):
     assert nothing.where("x.language <> 'und'").isEmpty()
 
 
+def test_language_stage_drops_texts_in_other_languages(spark, docs):
+    """The sentences are made up for the test."""
+    other = ["Dzisiaj pogoda jest bardzo dobra i idziemy do parku.", "Сегодня мы идём гулять в большой парк.", "今日は天気がとても良いので公園へ行きます。", "qwxz hjfd pqqx wzzk"]
+    mixed = docs.unionByName(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(other)], "doc_id long, text string"), allowMissingColumns=True)
+    kept = [r.doc_id for r in corpus_pipeline.known_language(spark, mixed, "").collect()]
+    clean = [r.doc_id for r in docs.where("lang is not null and length(text) > 20").collect()]
+    assert max(kept) < 1000
+    assert len(set(clean) - set(kept)) <= 0.02 * len(clean)
+
+
 def test_code_length_equals_context_by_context_prices(docs):
     trees = language.fit_languages(docs, order=2)
     text, counts = b"balomitu vlk", {}
