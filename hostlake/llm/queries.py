@@ -1,4 +1,4 @@
-"""One job per operator over the corpus tables of a folder (``documents``, ``labels``, ``pages``)."""
+"""One job per operator over the corpus tables of a folder (``documents``, ``labels``, ``pages``, ``embeddings``, ``benchmark``)."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.llm import crossentropy, jaccard, language, mixing, packing, quality, rules, tokens, warc
+from hostlake.llm import collocations, crossentropy, jaccard, language, mixing, packing, postings, quality, rules, tokens, warc, whitening
 from hostlake.llm.words import word_list
 from hostlake.session import new_work_dir
 
@@ -94,3 +94,33 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     """Tokens of every document; ``vocabulary`` is a rank file, by default the multilingual one in ``TOKENIZER_DIR``."""
     pieces = tokens.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return table(spark, folder, "documents").select("doc_id", tokens.count_tokens(F.col("text"), pieces).alias("n_tokens"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 16 strongest components, one row for each.
+
+    ``deviation`` is null where it does not fit in 64 bits.
+    """
+    found = whitening.whiten(table(spark, folder, "embeddings"), "vec_id", "embedding")
+    rows = found.select("*", F.posexplode("whitened").alias("at", "value"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        F.col("value").alias("whitened"), F.get("explained", F.col("at")).alias("explained"), "identity_error",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold runs of ten words of a benchmark item, how many of their words, and of which items."""
+    index = f"{new_work_dir(spark, 'postings')}/index"
+    postings.write_index(table(spark, folder, "documents"), index)
+    found = postings.search(spark, index, table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select(
+        F.col("key").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "items",
+    )
