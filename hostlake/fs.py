@@ -15,3 +15,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists."""
     p, fs = _path(spark, path)
     return bool(fs.exists(p))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents where they are missing."""
+    p, fs = _path(spark, path)
+    fs.mkdirs(p)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has made itself."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)

@@ -26,6 +26,7 @@ from hostlake.schemas import COUNTERS, CURSOR_SAVES, JOURNAL_COLUMNS, SINK_ROUTE
 from hostlake.session import configure, new_work_dir
 from hostlake.sources import landing as S
 from hostlake.sources import lake as SL
+from hostlake.streaming import agent as SA
 from hostlake.streaming import ingest as SI
 from hostlake.streaming import state as ST
 
@@ -423,15 +424,17 @@ def journal_lake_merge(spark, folder):
 
 # Streams ---------------------------------------------------------------------
 
+def _landing(spark, folder, source):
+    """Reading options of a source's table.  It is one file, so each micro-batch is spread over the cores."""
+    pattern = {"journal": "journal_lines.parquet", "cpu": "stat_snapshots.parquet"}[source]
+    return {"landing": folder, "pattern": pattern, "spread": spark.sparkContext.defaultParallelism}
+
+
 def _stream_ingest(spark, folder, source):
     configure(spark)
     work = new_work_dir(spark, f"{source}-stream")
-    pattern = "journal_lines.parquet" if source == "journal" else "stat_snapshots.parquet"
-    # The input table is one file, so each micro-batch is spread over the cores.
-    handle = SI.run_to_completion(spark, source, folder, f"{work}/out", f"{work}/checkpoint", pattern=pattern,
-                                  spread=spark.sparkContext.defaultParallelism)
-    if source == "journal":
-        SI.commit_cursors(spark, handle, f"{work}/out/cursors/source=journal")
+    handle = SI.run_to_completion(spark, source, out_root=f"{work}/out", checkpoint_root=f"{work}/checkpoint",
+                                  **_landing(spark, folder, source))
     return SI.read_ingested(spark, handle)
 
 
@@ -443,6 +446,15 @@ def cpu_ingest_stream(spark, folder):
     return _stream_ingest(spark, folder, "cpu").select(*CPU_OUT, "date", "hour")
 
 
+def agent_ingest_stream(spark, folder, profile: str = "default"):
+    """Both sources side by side under one profile, until all landed input is stored."""
+    configure(spark)
+    landings = {source: _landing(spark, folder, source) for source in ("journal", "cpu")}
+    streams = SA.start_agent(spark, landings, routes(spark, folder), new_work_dir(spark, "agent-stream"), profile, available_now=True)
+    SA.supervise(streams)
+    return SA.agent_report(spark, routes(spark, folder), streams, profile)
+
+
 def _changelog(spark, updates: DataFrame, keys: list[str], name: str) -> DataFrame:
     work = new_work_dir(spark, name)
     q = ST.write_changelog(updates, f"{work}/out", f"{work}/checkpoint", name.replace("-", "_"))

@@ -11,8 +11,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostlake import fs
+from hostlake.operators.journal import highest_with_cursor
 
 
 def write_cursor_table(df: DataFrame, root: str) -> str:
@@ -44,3 +46,16 @@ def read_cursor_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The current cursor table, or None when none was written."""
     path = latest_version(spark, root)
     return spark.read.parquet(path) if path else None
+
+
+def advance_cursor_table(positions: DataFrame, root: str) -> str:
+    """Merge new positions (``seqnum_id, last_seqnum, cursor``) into the table and return the new version's folder.
+
+    A position never moves back, so merging the same rows again changes nothing.
+    """
+    columns = ["seqnum_id", "last_seqnum", "cursor"]
+    current = read_cursor_table(positions.sparkSession, root)
+    both = positions.select(*columns) if current is None else positions.select(*columns).unionByName(current.select(*columns))
+    top = both.groupBy("seqnum_id").agg(highest_with_cursor(F.col("last_seqnum"), F.col("cursor")).alias("top"))
+    merged = top.select("seqnum_id", F.bitwise_not("top.k").alias("last_seqnum"), "top.cursor")
+    return write_cursor_table(merged.coalesce(1), root)

@@ -81,6 +81,31 @@ def read_journal_files(spark: SparkSession, root: str, host_from_path: bool = Tr
     )
 
 
+#: The exporting host is the folder above the file, as in ``landing/journal/<host>/<file>``.
+HOST_FOLDER = r"([^/]+)/[^/]+$"
+
+
+def read_journal_text(spark: SparkSession, path: str, stream: bool = False, host: str = HOST_FOLDER,
+                      max_files: int | None = None) -> DataFrame:
+    """Lines of raw export files under ``path``: file_path, host, landed_at, line.
+
+    Only a line feed ends a line, so large uncompressed files are split over many tasks;
+    that is why lines carry no number.  The first group of the pattern ``host``
+    picks the host from a file's path.  ``stream=True`` picks up new files as they land.
+    """
+    reader = (spark.readStream if stream else spark.read).option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if stream and max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    # The path comes URL-encoded, with plus signs as they are.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return reader.text(path).select(
+        file_path.alias("file_path"),
+        F.regexp_extract(file_path, host, 1).alias("host"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_cpu_snapshots(spark: SparkSession, path: str, stream: bool = False, max_files: int | None = None,
                        pattern: str | None = None) -> DataFrame:
     """Landed /proc/stat snapshots: host, boot_id (dashed, as read), ts, body (NULL on a failed read), landed_at."""
