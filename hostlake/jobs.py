@@ -28,6 +28,7 @@ from hostlake.sources import landing as S
 from hostlake.sources import lake as SL
 from hostlake.streaming import agent as SA
 from hostlake.streaming import ingest as SI
+from hostlake.streaming import resume as SR
 from hostlake.streaming import state as ST
 
 
@@ -506,6 +507,25 @@ def latest_cursors_stream(spark, folder):
     return _changelog(spark, updates, ["seqnum_id"], "latest-cursors").select("seqnum_id", "last_seqnum", "cursor")
 
 
+def resume_after_cursor_stream(spark, folder):
+    """Landing records above the positions saved by the time they landed."""
+    work = new_work_dir(spark, "resume-stream")
+    query = SR.start_resuming(lines(spark, folder, stream=True), lambda session: saves(session, folder), f"{work}/out", f"{work}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/out").select(*SR.COLUMNS)
+
+
+def sample_failure_streaks_stream(spark, folder, limit: int = 5):
+    """Runs of failed samples, kept up to date while samples land."""
+    return ST.join_streaks(_changelog(spark, ST.streak_updates(snapshots(spark, folder, stream=True)), ["host", "boot_id", "day"], "streaks"), limit)
+
+
+def journal_volume_forecast(spark, folder):
+    """Hourly records of each host against its earlier days, and the next day's expected hours."""
+    parsed = J.parse_journal(lines(spark, folder), keep=["file_path", "line_no", "host", "landed_at"])
+    return R.volume_forecast(R.merged_times(parsed, stored_journal(spark, folder)))
+
+
 def host_silence_gaps(spark, folder):
     return X.host_silence_gaps(records(spark, folder, ["host", "ts"]), snapshots(spark, folder))
 

@@ -259,8 +259,10 @@ def restart_loops(records: DataFrame, gap_s: int = 60) -> DataFrame:
 def logins_after_failures(records: DataFrame, within_s: int = 3600) -> DataFrame:
     """Accepted SSH logins whose address failed a password on any host in the ``within_s`` seconds before.
 
-    Events are split by address and time slice, and failures also count in the slice
-    after their own, so one busy address is spread over many tasks.
+    Each failure counts from just after its own time until ``within_s`` later, and its host
+    counts until then or until the same host's next failure.  Beginnings and ends become +1 and -1
+    in time order, so a running sum answers every login and a burst of failures costs no more than its
+    sorting.  Work is split by address and time slice; failures are also in the slice after their own.
     """
     address = F.when(F.col("message").contains(" from "), F.regexp_extract("message", r" from (\S+)", 1))
     failed = F.col("message").startswith("Failed password for ")
@@ -269,13 +271,20 @@ def logins_after_failures(records: DataFrame, within_s: int = 3600) -> DataFrame
     span = within_s * 1_000_000
     own = F.floor(F.col("_us") / span)
     r = r.where("address <> ''").withColumn("_slice", F.explode(F.when(F.col("_failed"), F.array(own, own + 1)).otherwise(F.array(own))))
-    before = Window.partitionBy("address", "_slice").orderBy("_us").rangeBetween(-span, -1)
+    same_host = Window.partitionBy("address", "_slice", "_failed", "host").orderBy("_us")
+    r = r.repartition("address", "_slice").withColumn("_next", F.lead("_us").over(same_host))
+    step = lambda at, failures, hosts, last: F.struct(
+        at.alias("_at"), F.lit(failures).alias("_f"), F.lit(hosts).alias("_h"), last.alias("_last"))
+    us, never = F.col("_us"), F.lit(None).cast("timestamp")
+    steps = F.array(step(us, 1, 1, F.col("ts")), step(us + span, -1, 0, never), step(F.least("_next", us + span), 0, -1, never))
+    r = r.select("*", F.inline(F.when(F.col("_failed"), steps).otherwise(F.array(step(us, 0, 0, never)))))
+    # A login comes before the steps of its own moment: they count only for later ones.
+    before = Window.partitionBy("address", "_slice").orderBy("_at", "_failed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = r.select(
-        "*", F.count_if("_failed").over(before).alias("failures"),
-        F.size(F.collect_set(F.when(F.col("_failed"), F.col("host"))).over(before)).cast("long").alias("failed_hosts"),
-        F.max(F.when(F.col("_failed"), F.col("ts"))).over(before).alias("last_failure_ts"),
+        "seqnum_id", "seqnum", "host", "ts", "address", "_failed", F.sum("_f").over(before).alias("failures"),
+        F.sum("_h").over(before).alias("failed_hosts"), F.max("_last").over(before).alias("last_failure_ts"),
     )
-    return seen.where(~F.col("_failed") & (F.col("failures") > 0)).drop("_failed", "_us", "_slice")
+    return seen.where(~F.col("_failed") & (F.col("failures") > 0)).drop("_failed")
 
 
 def new_error_messages(landed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -290,3 +299,36 @@ def new_error_messages(landed: DataFrame, stored: DataFrame) -> DataFrame:
     )
     known = errors(stored).select(F.col("systemd_unit").alias("_unit"), F.col("signature").alias("_signature")).distinct()
     return new.join(known, F.col("systemd_unit").eqNullSafe(F.col("_unit")) & (F.col("signature") == F.col("_signature")), "left_anti")
+
+
+def merged_times(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """host and ts of every record that is stored or landed, one per (seqnum_id, seqnum).
+
+    A stored copy wins over a landed one: the earliest, or the first landed if none is stored.
+    """
+    order = ["landed_at", "file_path", "line_no"]
+    landed = parsed.select("seqnum_id", "seqnum", F.lit(1).alias("origin"), *order, "ts", "host")
+    kept = stored.select("seqnum_id", "seqnum", F.lit(0).alias("origin"), *[F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in order], "ts", "host")
+    first = F.min(F.struct("origin", *order, "ts", "host")).alias("first")
+    return landed.unionByName(kept).groupBy("seqnum_id", "seqnum").agg(first).select("first.host", "first.ts")
+
+
+def volume_forecast(times: DataFrame) -> DataFrame:
+    """Records per host and hour beside the mean of the same hour on the host's earlier active dates.
+
+    Every active date has all 24 hours, quiet ones with 0 records, and the day after the last one is
+    the forecast, with records unknown.  Only hourly counts are shuffled, so a busy host is no hot key.
+    """
+    hourly = times.groupBy("host", F.to_date("ts").alias("date"), F.hour("ts").alias("hour")).agg(F.count("*").alias("n"))
+    days = hourly.groupBy("host", "date").agg(F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("counts"))
+    last = F.lead("date").over(Window.partitionBy("host").orderBy("date")).isNull()
+    day = lambda date, counts: F.struct(date.alias("date"), counts.alias("counts"))
+    here, after = day(F.col("date"), F.col("counts")), day(F.date_add("date", 1), F.lit(None).cast("map<int,bigint>"))
+    days = days.select("host", F.when(last, F.array(here, after)).otherwise(F.array(here)).alias("days")).select("host", F.inline("days"))
+    hours = days.select("host", "date", "counts", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    hours = hours.select("host", "date", "hour", F.when(F.col("counts").isNotNull(), F.coalesce(F.try_element_at("counts", F.col("hour")), F.lit(0))).alias("records"))
+    earlier = Window.partitionBy("host", "hour").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("*", F.count("*").over(earlier).alias("earlier_days"), F.sum("records").over(earlier).alias("_sum"))
+    expected = F.try_divide(F.col("_sum").cast("double"), "earlier_days")
+    hours = hours.withColumn("expected", expected)
+    return hours.select("host", "date", "hour", "records", "earlier_days", "expected", F.try_divide("records", "expected").alias("ratio"))

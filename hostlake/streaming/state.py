@@ -39,10 +39,15 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 
 
 def dedup_updates(raw: DataFrame) -> DataFrame:
-    """Per (seqnum_id, seqnum): cursor, ts and host of the first landed copy, however late it arrives."""
-    parsed = J.parse_journal(raw, keep=["file_path", "line_no", "host", "landed_at"])
-    first = F.min(F.struct("landed_at", "file_path", "line_no", "cursor", "ts", "host"))
-    agg = parsed.groupBy("seqnum_id", "seqnum").agg(first.alias("_f"))
+    """Per (seqnum_id, seqnum): cursor, ts and host of the first landed copy, however late it arrives.
+
+    The kept copy carries the time of the micro-batch that brought it, which is the same
+    when the batch is repeated.  A key is written only by that batch: replayed lines, before
+    or after a restart, write nothing.
+    """
+    parsed = J.parse_journal(raw, keep=["file_path", "line_no", "host", "landed_at"]).withColumn("_batch_time", F.current_timestamp())
+    first = F.min(F.struct("landed_at", "file_path", "line_no", "cursor", "ts", "host", "_batch_time"))
+    agg = parsed.groupBy("seqnum_id", "seqnum").agg(first.alias("_f")).where(F.col("_f._batch_time") == F.current_timestamp())
     return agg.select("seqnum_id", "seqnum", "_f.cursor", "_f.ts", "_f.host")
 
 
@@ -101,3 +106,50 @@ def latest_cursor_updates(raw: DataFrame) -> DataFrame:
     parsed = J.parse_journal(raw, keep=[])
     agg = parsed.groupBy("seqnum_id").agg(J.highest_with_cursor(F.col("seqnum"), F.col("cursor")).alias("_t"))
     return agg.select("seqnum_id", F.bitwise_not("_t.k").alias("last_seqnum"), F.col("_t.cursor").alias("cursor"))
+
+
+def streak_updates(snaps: DataFrame) -> DataFrame:
+    """Failure runs per boot and UTC day, for every day that a micro-batch touches.
+
+    A day's samples are its state, so late, repeated and unordered deliveries
+    correct what was reported before.  ``runs`` has first_ts, last_ts, failures, and whether the
+    run holds the day's first and last sample (``opens``, ``closes``); ``join_streaks`` puts
+    days together.  A day without failures has no runs.
+    """
+    c = C.classify_snapshots(snaps).select("host", "boot_id", "ts", F.col("reason").isNotNull().alias("failed"))
+    days = c.groupBy("host", "boot_id", F.to_date("ts").alias("day")).agg(F.collect_set(F.struct("ts", "failed")).alias("samples"))
+    # Both outcomes of one sample sort next to each other, the failure last: it is the one that counts.
+    placed = F.sort_array("samples")
+    samples = F.filter(placed, lambda s, i: F.coalesce(F.get(placed, i + 1)["ts"] != s["ts"], F.lit(True)))
+    staged = days.select("host", "boot_id", "day", F.explode(F.array(samples)).alias("samples"))
+    run = lambda s, n, opens: F.struct(
+        s["first_ts"].alias("first_ts"), s["last_ts"].alias("last_ts"), n.alias("failures"), opens.alias("opens"))
+    none = F.array().cast("array<struct<first_ts: timestamp, last_ts: timestamp, failures: bigint, opens: boolean>>")
+
+    def add(acc, s):
+        last = F.get(acc["runs"], F.size(acc["runs"]) - 1)
+        new = F.struct(s["ts"].alias("first_ts"), s["ts"].alias("last_ts"))
+        longer = F.struct(last["first_ts"].alias("first_ts"), s["ts"].alias("last_ts"))
+        one = F.lit(1).cast("bigint")
+        grown = F.concat(F.slice(acc["runs"], 1, F.size(acc["runs"]) - 1), F.array(run(longer, last["failures"] + 1, last["opens"])))
+        begun = F.concat(acc["runs"], F.array(run(new, one, acc["first"])))
+        runs = F.when(~s["failed"], acc["runs"]).when(acc["failing"], grown).otherwise(begun)
+        return F.struct(runs.alias("runs"), s["failed"].alias("failing"), F.lit(False).alias("first"))
+
+    start = F.struct(none.alias("runs"), F.lit(False).alias("failing"), F.lit(True).alias("first"))
+    runs = F.aggregate("samples", start, add)
+    return staged.select("host", "boot_id", "day", runs.alias("_r")).select(
+        "host", "boot_id", "day", F.col("_r.runs").alias("runs"), F.col("_r.failing").alias("closes"))
+
+
+def join_streaks(days: DataFrame, limit: int = 5) -> DataFrame:
+    """Failure runs per boot from the runs of its days: a run that closes a day goes on in one that opens the next."""
+    runs = days.select("host", "boot_id", "day", "closes", F.size("runs").alias("n"), F.posexplode_outer("runs").alias("at", "run"))
+    runs = runs.select("host", "boot_id", "day", "at", "run.*", (F.col("closes") & (F.col("at") == F.col("n") - 1)).alias("closes"))
+    w = Window.partitionBy("host", "boot_id").orderBy("day", "at")
+    goes_on = F.col("opens") & F.lag("closes").over(w)
+    runs = runs.withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    runs = runs.withColumn("_run", F.sum("_new").over(w)).where(F.col("failures").isNotNull())
+    out = runs.groupBy("host", "boot_id", "_run").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("failures").alias("failures"))
+    return out.select("host", "boot_id", "first_ts", "last_ts", "failures", (F.col("failures") > limit).alias("tripped"))
