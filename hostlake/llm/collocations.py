@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostlake.llm.bits import bit_table, may_hold
 from hostlake.llm.bytetext import mix
 from hostlake.llm.runs import Run, byte_table, word_runs
 from hostlake.session import new_work_dir
@@ -30,8 +31,6 @@ BREAKS = np.isin(np.arange(256), list(ENDS.encode()))
 
 #: A node has 2**6 children.  A container bursts at so many phrases, and a trie spills at so many.
 CHILD_BITS, BURST, FULL = 6, 1 << 16, 1 << 21
-#: Bits of the table that tells frequent words and pairs.
-TABLE_BITS = 27
 LONGEST = 4
 
 
@@ -129,26 +128,15 @@ def word_ids(run: Run, langs: np.ndarray) -> np.ndarray:
     return mix(run.hash ^ langs[run.text])
 
 
-def table_slot(ids: np.ndarray) -> np.ndarray:
-    """Bit of the frequency table for each row of ids."""
-    weights = np.arange(1, 2 * ids.shape[1], 2, dtype=np.uint64)
-    return (((ids & np.uint64(0xFFFFFFFF)) * weights).sum(axis=1) & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
+def table_value(ids: np.ndarray) -> np.ndarray:
+    """What stands for each row of ids in a table of frequent phrases: a weighted sum of their low halves."""
+    return ((ids & np.uint64(0xFFFFFFFF)) * np.arange(1, 2 * ids.shape[1], 2, dtype=np.uint64)).sum(axis=1)
 
 
 def frequency_table(frequent: DataFrame, words: int) -> np.ndarray:
-    """Bit table of the frequent phrases of so many words.  Its size is the same for any input."""
+    """Bit table of the frequent phrases of so many words."""
     low = lambda i: F.conv(F.hex(F.substring("phrase", 8 * i + 5, 4)), 16, 10).cast("long")
-    slot = sum((low(i) * (2 * i + 1) for i in range(words)), F.lit(0)).bitwiseAND((1 << TABLE_BITS) - 1)
-    rows = frequent.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return table
-
-
-def in_table(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    slot = table_slot(ids)
-    return (table[slot >> 6] >> (slot & 63)) & 1 == 1
+    return bit_table(frequent, sum((low(i) * (2 * i + 1) for i in range(words)), F.lit(0).cast("long")))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], repeat: int = 0) -> Iterator[tuple[Run, np.ndarray]]:
@@ -190,7 +178,7 @@ def count_phrases(texts: DataFrame, lengths: range, table: np.ndarray, table_wor
             view = lambda k: np.lib.stride_tricks.sliding_window_view(ids, k)
             if len(ids) < lengths[0]:
                 continue
-            known = in_table(shared.value, view(table_words))
+            known = may_hold(shared.value, table_value(view(table_words)))
             for k, trie in tries.items():
                 if len(ids) < k:
                     continue

@@ -25,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlake.llm.bits import bit_table, may_hold
 from hostlake.llm.bytetext import Texts, mix, pieces, sums, words
 from hostlake.session import new_work_dir
 
-#: Bands of set sizes grow by this factor; more than 1 / similarity, so that partners lie in neighbouring bands.
+#: Bands of set sizes grow by this factor, or by a little more than 1 / similarity where that is greater:
+#: partners then lie in neighbouring bands.
 BAND = 1.5
-#: Nodes up to this count (16 bytes each) are sent to all executors instead of shuffling the texts to them.
-SENT_NODES = 2_000_000
 #: Nodes with a rare shingle in common meet in parties of about this size, this many times, before all that are still apart are compared.
 PARTY, TURNS = 16, 2
 
@@ -75,7 +75,7 @@ class PartEnum:
         self.percent, self.parts, self.choices = percent, parts, list(combinations(range(parts), parts - spared))
         tops = [1]
         while tops[-1] < longest:
-            tops.append(int(tops[-1] * BAND) + 1)
+            tops.append(int(tops[-1] * max(BAND, 101 / percent)) + 1)
         self.tops = np.array(tops)
         differences = 2 * self.tops * (100 - percent) // (100 + percent)
         self.groups = np.where(differences, differences // (spared + 1) + 3 + differences // 8, 0)
@@ -223,26 +223,40 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 yield pa.record_batch([batch.column(0).slice(done, n), pa.array(sums(of, None, n)), pa.array(_set_hash(of, shingles, n))], names=["key", "n_shingles", "node"])
                 done += n
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch], known: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in pieces(batch.column(0)):
                 of, shingles = shingle_sets(texts, shingle)
                 owner, band, signature = scheme.signatures(of, shingles, len(texts))
+                if known is not None:
+                    met = may_hold(known, signature)
+                    owner, band, signature = owner[met], band[met], signature[met]
                 node = _set_hash(of, shingles, len(texts))[owner]
                 yield pa.record_batch([pa.array(signature.astype(np.int64)), pa.array(node), pa.array(scheme.least[band])], names=["signature", "node", "least"])
 
-    @F.arrow_udf("array<long>")
-    def shingles_of(column: pa.Array) -> pa.Array:
-        parts = []
-        for texts in pieces(column):
-            of, shingles = shingle_sets(texts, shingle)
-            ends = np.concatenate([[0], np.cumsum(sums(of, None, len(texts)))])
-            parts.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(shingles.astype(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+    def sets_of(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Shingles of the wanted nodes, each once per task however many copies it has there."""
+        done = np.zeros(0, np.int64)
+        for batch in batches:
+            for texts in pieces(batch.column(0)):
+                of, shingles = shingle_sets(texts, shingle)
+                node = _set_hash(of, shingles, len(texts))
+                new = np.zeros(len(node), bool)
+                new[np.unique(node, return_index=True)[1]] = True
+                new &= may_hold(wanted, node) & ~np.isin(node, done)
+                done = np.concatenate([done, node[new]])
+                ends = np.append(0, np.cumsum(sums(of, None, len(texts))[new]))
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(shingles[new[of]].astype(np.int64)))
+                yield pa.record_batch([pa.array(node[new]), lists], names=["node", "shingles"])
 
     members = _kept(rows.mapInArrow(describe, f"key {key_type}, n_shingles long, node long"), "members")
     signed = rows.select("text").mapInArrow(sign, "signature long, node long, least long")
     hubs = signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("signature", "hub")
+    hubs = _kept(hubs, "hubs")
+    # Most signatures belong to one node only.  A table of the others keeps those out of the second shuffle.
+    context = documents.sparkSession.sparkContext
+    met = context.broadcast(bit_table(hubs, F.col("signature")))
+    signed = rows.select("text").mapInArrow(lambda batches: sign(batches, met.value), "signature long, node long, least long")
     # ``least`` grows with the band, so it also tells a node's two bands apart.
     shared = _kept(signed.join(hubs, "signature").distinct(), "shared")
     enough = shared.groupBy("node", "least").agg(F.count("*").alias("n")).where("n >= least").select("node", "least")
@@ -252,10 +266,10 @@ def jaccard_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     to_hub = shared.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.count("*").alias("signatures"))
     to_hub = _kept(to_hub, "pairs")
 
-    nodes = to_hub.select(F.col("a").alias("node")).union(to_hub.select("b")).distinct()
-    chosen = _kept(members.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key")), "chosen")
-    wanted = F.broadcast(chosen) if chosen.count() <= SENT_NODES else chosen
-    sets = rows.join(wanted, "key").select("node", shingles_of("text").alias("shingles")).dropDuplicates(["node"])
+    nodes = _kept(to_hub.select(F.col("a").alias("node")).union(to_hub.select("b")).distinct(), "nodes")
+    wanted = context.broadcast(bit_table(nodes, F.col("node")))
+    sets = rows.select("text").mapInArrow(lambda batches: sets_of(batches, wanted.value), "node long, shingles array<long>")
+    sets = sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
     sets = _kept(sets.withColumn("some", F.filter("shingles", lambda x: x % 8 == 0)), "sets")
 
     # The hub that shares most signatures comes first; the others count only where that leaves nodes apart.

@@ -154,11 +154,12 @@ def identify(text: Column, trees: ContextTrees) -> Column:
     return F.when(F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False)), scored(text)).otherwise(nothing)
 
 
-def rate_limits(documents: DataFrame, trees: ContextTrees, text: str = "text", language: str = "lang") -> dict[str, float]:
+def rate_limits(found: DataFrame, language: str = "lang", answer: str = "found") -> dict[str, float]:
     """Per language, the ``bits_per_byte`` above which a text is not in it, though its tree is the nearest.
 
-    The limit is twice what 95 % of the texts labelled with the language and identified
-    as it stay under, so short and unusual texts pass and a few wrong labels do not move it.
+    ``found`` has the ``identify`` struct in the column ``answer``.  The limit is twice what 95 % of the texts
+    labelled with the language and identified as it stay under, so short and unusual texts pass
+    and a few wrong labels do not move it.
     """
-    found = documents.select(F.col(language).alias("lang"), identify(F.col(text), trees).alias("found")).where("found.language = lang")
-    return {r.lang: 2 * r.rate for r in found.groupBy("lang").agg(F.percentile_approx("found.bits_per_byte", 0.95).alias("rate")).collect()}
+    right = found.where(F.col(f"{answer}.language") == F.col(language))
+    return {r.lang: 2 * r.rate for r in right.groupBy(F.col(language).alias("lang")).agg(F.percentile_approx(f"{answer}.bits_per_byte", 0.95).alias("rate")).collect()}

@@ -60,6 +60,7 @@ def mix_sources(documents: DataFrame, tokens: Column, source: str = "source", ke
     ``budget`` is the mixture's size in tokens; by default it is the least that uses
     every document once or more.  A null source is a source of its own.  Sources
     without any token keep their documents once.  Rows alike in ``key`` stay together.
+    Columns of the input called ``mix_pass`` or ``mix_position`` are replaced.
     """
     sized = documents.select(*{source: 0, **dict.fromkeys(key)}, F.greatest(F.coalesce(tokens, F.lit(0)), F.lit(0)).cast("long").alias("_tokens"))
     spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "mixing")
@@ -86,10 +87,13 @@ def mix_sources(documents: DataFrame, tokens: Column, source: str = "source", ke
     plan.write.parquet(f"{folder}/plan")
     plan = spark.read.schema(plan.schema).parquet(f"{folder}/plan")
 
-    chosen = documents.join(plan, F.col(source).eqNullSafe(F.col("_source")))
-    chosen = chosen.select(*documents.columns, "_uses", "_full", "_cut", F.explode(F.sequence(F.lit(0), F.col("_full"))).alias("mix_pass"))
-    place = _order(F.col("mix_pass"), *key)
-    chosen = chosen.where((F.col("mix_pass") < F.col("_full")) | (F.floor(place * BLOCKS) < F.col("_cut")))
+    # The documents' own columns travel as one, so their names cannot clash with those used here.
+    rows = documents.select(F.col(source).alias("_of"), F.struct(*[c for c in documents.columns if c not in ("mix_pass", "mix_position")]).alias("_row"))
+    chosen = rows.join(plan, F.col("_of").eqNullSafe(F.col("_source")))
+    chosen = chosen.select("_row", "_uses", "_full", "_cut", F.explode(F.sequence(F.lit(0), F.col("_full"))).alias("_pass"))
+    place = _order(F.col("_pass"), *[f"_row.{k}" for k in key])
+    chosen = chosen.where((F.col("_pass") < F.col("_full")) | (F.floor(place * BLOCKS) < F.col("_cut")))
     # A last pass that is cut short is spread over what is left of the interval.
-    part = F.when(F.col("mix_pass") < F.col("_full"), place).otherwise(place * BLOCKS / F.greatest("_cut", F.lit(1)) * (F.col("_uses") - F.col("_full")))
-    return chosen.select(*documents.columns, "mix_pass", F.least((F.col("mix_pass") + part) / F.greatest("_uses", F.lit(1e-9)), F.lit(1.0)).alias("mix_position"))
+    part = F.when(F.col("_pass") < F.col("_full"), place).otherwise(place * BLOCKS / F.greatest("_cut", F.lit(1)) * (F.col("_uses") - F.col("_full")))
+    position = F.least((F.col("_pass") + part) / F.greatest("_uses", F.lit(1e-9)), F.lit(1.0))
+    return chosen.select("_row.*", F.col("_pass").alias("mix_pass"), position.alias("mix_position"))

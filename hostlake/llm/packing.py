@@ -3,7 +3,8 @@
 Batches pad their documents to the upper length of the bucket they come from.  The
 histogram of lengths over all documents decides where buckets end: dynamic
 programming finds the boundaries with the least padding in total.  Inside a bucket,
-documents fill batches up to a budget of padded tokens.
+documents are dealt out to as many batches as its budget of padded tokens takes, so
+repeated documents, which stand next to each other, go to different ones.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def length_step(length: Column) -> Column:
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int) -> list[int]:
     """Upper lengths of at most ``buckets`` buckets with the least padding.
 
-    ``lengths`` are ascending steps, ``counts`` the documents and ``totals`` the tokens in each.
+    ``lengths`` are the longest of each step, ascending, ``counts`` its documents and ``totals`` their tokens.
     """
     n = len(lengths)
     count, total = (np.concatenate([[0.0], np.cumsum(x, dtype=float)]) for x in (counts, totals))
@@ -51,9 +52,10 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray,
 def pack(documents: DataFrame, length: Column, key: str = "doc_id", buckets: int = 12, budget: int = 65_536) -> DataFrame:
     """``key``, ``n_tokens``, ``bucket_length``, ``batch`` (number within its bucket), ``place`` and ``padding`` per row.
 
-    A batch holds as many documents as fit ``budget`` tokens at its bucket's length, and
-    all batches of a bucket but the last are full.  A document longer than the budget is
-    a batch of its own.  A null length counts as 0.  Repeated rows are packed each.
+    A bucket has as few batches as keep each within ``budget`` tokens at the bucket's length,
+    the length of its longest document; they differ by one document at most.  A document longer
+    than the budget is a batch of its own.  A null length counts as 0.  Repeated rows are packed each,
+    in different batches as long as the bucket has enough.
     """
     rows = documents.select(F.col(key).alias("key"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"))
     # Lengths are kept, so they are computed once and all further work reads two numbers per document.
@@ -61,22 +63,23 @@ def pack(documents: DataFrame, length: Column, key: str = "doc_id", buckets: int
     rows.write.parquet(path)
     rows = documents.sparkSession.read.schema(rows.schema).parquet(path)
     rows = rows.withColumn("step", length_step(F.col("n_tokens")))
-    histogram = rows.groupBy("step").agg(F.count("*").alias("n"), F.sum("n_tokens").alias("total")).orderBy("step").toPandas()
-    ends = best_boundaries(*(histogram[c].to_numpy() for c in ("step", "n", "total")), buckets) if len(histogram) else [0]
+    histogram = rows.groupBy("step").agg(F.max("n_tokens").alias("longest"), F.count("*").alias("n"), F.sum("n_tokens").alias("total")).orderBy("step").toPandas()
+    ends = best_boundaries(*(histogram[c].to_numpy() for c in ("longest", "n", "total")), buckets) if len(histogram) else [0]
     runs = int(histogram["n"].sum()) // RUN + 1
 
-    bucket = F.element_at(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e >= F.col("step")), 1)
+    bucket = F.element_at(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e >= F.col("n_tokens")), 1)
     rows = rows.withColumn("bucket_length", bucket).withColumn("mixed", F.xxhash64("key", "n_tokens"))
     rows = rows.withColumn("run", F.pmod("mixed", F.lit(runs)))
     # A large bucket is numbered run by run, each run starting where the ones before it end.
     sizes = rows.groupBy("bucket_length", "run").agg(F.count("*").alias("size"))
     before = Window.partitionBy("bucket_length").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("bucket_length", "run", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    within = F.row_number().over(Window.partitionBy("bucket_length", "run").orderBy("mixed", "key")) - 1
     room = F.greatest(F.floor(F.lit(budget) / F.greatest("bucket_length", F.lit(1))), F.lit(1))
+    batches = F.ceil(F.sum("size").over(Window.partitionBy("bucket_length")) / room)
+    starts = sizes.select("bucket_length", "run", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"), batches.alias("batches"))
+    within = F.row_number().over(Window.partitionBy("bucket_length", "run").orderBy("mixed", "key")) - 1
     numbered = rows.withColumn("within", within).join(starts, ["bucket_length", "run"]).withColumn("number", F.col("start") + F.col("within"))
     return numbered.select(
         F.col("key").alias(key), "n_tokens", "bucket_length",
-        F.floor(F.col("number") / room).alias("batch"), (F.col("number") % room).alias("place"),
+        (F.col("number") % F.col("batches")).alias("batch"), F.floor(F.col("number") / F.col("batches")).alias("place"),
         (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
     )

@@ -66,7 +66,7 @@ def expected_groups(rows, size, percent):
     return {i: (len(s), find(i)) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
+@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80), (2, 50)])
 def test_copies_equal_all_pairs(docs, rows, size, percent):
     got = jaccard.jaccard_groups(docs, shingle=size, percent=percent).collect()
     assert len(got) == len(rows) + 1
@@ -264,7 +264,8 @@ def test_batches_fill_their_budget(docs, rows, empty):
     for length, batches in sizes.items():
         room = max(2000 // max(length, 1), 1)
         assert all(sorted(p) == list(range(len(p))) for p in batches.values())
-        assert all(len(batches[b]) == room for b in range(len(batches) - 1))
+        filled = [len(p) for p in batches.values()]
+        assert max(filled) <= room and max(filled) - min(filled) <= 1 and len(batches) == -(-sum(filled) // room)
     assert packing.pack(empty, F.length("text")).count() == 0
 
 
