@@ -1,10 +1,11 @@
 """Cross-entropy difference between a target and a background word model.
 
-Both models are interpolated word bigram models over one vocabulary, the words of all
-documents, so their losses are in the same units.  A document's score is its mean loss
-per word under the target less that under the background: the lower, the more it reads
-like the target.  The target is much smaller, so its model is half made of the
-background's: words it has not seen cost at most one bit more, whatever their number.
+The target are some listed documents, the background all others.  Both models are made alike:
+interpolated word bigrams over one vocabulary, the words of all documents, each half made
+of the model of all documents, so words unknown to one side cost at most one bit more there.
+A document's own counts are taken out of every model before it is scored.  So the score tells
+how a text reads, not on which side it was counted.  It is the mean loss per word under the
+target less that under the background: the lower, the more it reads like the target.
 
 Counts are exact and kept by a 64-bit key for every word, context and pair, however many
 there are.  Documents are dealt into chunks; a chunk sends each of its keys once to the
@@ -27,7 +28,7 @@ from hostlake.llm.bytetext import mix, pieces, sums, words
 START = np.uint64(0x5851F42D4C957F2D)
 #: The lowest bit of a key tells words from contexts and pairs.
 WORD = np.uint64(1)
-TOTALS = ["words", "kinds", "target_words", "target_kinds"]
+TOTALS = ["words", "kinds", "target_words", "target_kinds", "other_words", "other_kinds"]
 
 
 def _keys(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,24 +64,31 @@ def _unpacked(column: pa.ChunkedArray, dtype) -> list[np.ndarray]:
     return out
 
 
-def word_losses(word: np.ndarray, context: np.ndarray, pair: np.ndarray, total: int, kinds: int, vocabulary: int, weight: float = 0.7) -> np.ndarray:
-    """Bits per word, from a model's counts of the word, of the word before as a context, and of the pair.
+def word_chances(counts: np.ndarray, total: np.ndarray, kinds: np.ndarray, vocabulary: int, weight: float = 0.7) -> np.ndarray:
+    """Probability of each word, from a model's counts of the word, of the word before as a context, and of the pair.
 
     The bigram has a share of ``weight`` where the context is known, the word's own count
     the rest.  Unseen words together get as much as there are different words (Witten-Bell),
     spread over a vocabulary of so many words.
     """
-    kinds = max(kinds, 1)
+    (word, context, pair), kinds = counts, np.maximum(kinds, 1)
     alone = (word + kinds / max(vocabulary, 1)) / (total + kinds)
     share = np.where(context > 0, weight, 0.0)
-    return -np.log2(share * pair / np.maximum(context, 1) + (1 - share) * alone)
+    return share * pair / np.maximum(context, 1) + (1 - share) * alone
+
+
+def own_counts(of: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How often each word, context and pair occurs in its own text."""
+    code = (of * (int(places.max(initial=0)) + 1) + places).ravel()
+    _, at, n = np.unique(code, return_inverse=True, return_counts=True)
+    return n[at].reshape(places.shape)
 
 
 def loss_differences(documents: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", chunk_bytes: int = 1 << 22) -> DataFrame:
     """``key``, ``n_words``, ``target_loss``, ``background_loss`` (bits per word) and ``difference`` of every document.
 
-    The background is all documents, the target those whose ``key`` is in ``target``.  A
-    text that is null or has no word has 0 words and null losses.  ``chunk_bytes`` is the
+    The target are the documents whose ``key`` is in ``target``, the background all others.  A
+    text that is null or has no word has 0 words and null losses.  Copies of a text are other documents.  ``chunk_bytes`` is the
     text that one chunk holds on average, and bounds a task's memory.
     """
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -94,9 +102,12 @@ def loss_differences(documents: DataFrame, target: DataFrame, key: str = "doc_id
     rows = rows.select(F.when(F.col("key").isNull(), dealt("text")).otherwise(dealt("key")).alias("chunk"), "*")
     rows = rows.unionByName(listed.select(dealt("key"), "key", F.lit(None).cast("string").alias("text"), F.lit(True).alias("listed"))).groupBy("chunk")
 
+    def in_target(table: pa.Table, own: pa.Table) -> np.ndarray:
+        return pc.is_in(own["key"], value_set=table.filter(table["listed"])["key"].combine_chunks()).to_numpy()
+
     def count(table: pa.Table) -> pa.Table:
         chunk, own = table["chunk"][0].as_py(), table.filter(pc.invert(table["listed"]))
-        near = pc.is_in(own["key"], value_set=table.filter(table["listed"])["key"].combine_chunks()).to_numpy()
+        near = in_target(table, own)
         of, keys, places = _keys(own["text"])
         n = np.stack([np.bincount(x.ravel(), minlength=len(keys)).astype(np.int32) for x in (places, places[:, near[of]])])
         ends = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
@@ -115,7 +126,7 @@ def loss_differences(documents: DataFrame, target: DataFrame, key: str = "doc_id
         del sent
         n, near = (np.bincount(places, np.concatenate(_unpacked(table[c], np.int32)), len(keys)).astype(np.int64) for c in ("n", "near"))
         is_word = (keys & WORD).astype(bool)
-        totals = [f(x[is_word]) for x in (n, near) for f in (np.sum, np.count_nonzero)]
+        totals = [f(x[is_word]) for x in (n, near, n - near) for f in (np.sum, np.count_nonzero)]
         return pa.table({
             "chunk": table["chunk"], "range": table["range"],
             **{name: pa.array([_packed(x) for x in np.split(c[places], ends)], pa.binary()) for name, c in (("n", n), ("near", near))},
@@ -126,9 +137,14 @@ def loss_differences(documents: DataFrame, target: DataFrame, key: str = "doc_id
         own, counts = table.filter(pc.invert(table["listed"])), counts.sort_by("range")
         of, _, places = _keys(own["text"])
         n, near = (np.concatenate(_unpacked(counts[c], np.int64))[places] for c in ("n", "near"))
-        total, kinds, target_total, target_kinds = (pc.sum(counts[c]).as_py() for c in TOTALS)
-        usual = word_losses(*n, total, kinds, kinds)
-        close = 1 - np.log2(np.exp2(-word_losses(*near, target_total, target_kinds, kinds)) + np.exp2(-usual))
+        mine, once, length = in_target(table, own)[of], own_counts(of, places), sums(of, None, len(own))[of]
+        totals = [pc.sum(counts[c]).as_py() or 0 for c in TOTALS]
+        chances = []
+        for seen, inside, total, kinds in zip((n, near, n - near), (np.ones(len(of), bool), mine, ~mine), totals[::2], totals[1::2]):
+            left = seen - once * inside
+            alone = sums(of, (inside & (left[0] == 0)) / once[0], len(own))[of]  # words of the text that no other has
+            chances.append(word_chances(left, total - length * inside, kinds - alone, totals[1]))
+        close, usual = (-np.log2((side + chances[0]) / 2) for side in chances[1:])
         n_words, a, b = (sums(of, x, len(own)) for x in (None, close, usual))
         none, least = n_words == 0, np.maximum(n_words, 1)
         losses = {name: pa.array(x / least, mask=none) for name, x in (("target_loss", a), ("background_loss", b), ("difference", a - b))}

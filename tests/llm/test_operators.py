@@ -221,19 +221,21 @@ def test_losses_equal_those_from_exact_counts(spark):
     """More different pairs than a table of a million entries could keep apart, in several chunks."""
     rng = random.Random(5)
     texts = [" ".join(f"w{int(60_000 * rng.random() ** 3)}" for _ in range(4000)) for _ in range(400)]
-    near, models = set(range(0, 400, 9)), []
-    for chosen in (range(400), near):
+    near = set(range(0, 400, 9))
+
+    def counts(chosen):
         word, context, pair = Counter(), Counter(), Counter()
         for i in chosen:
             now = texts[i].split()
             before = [None, *now[:-1]]
             word.update(now), context.update(before), pair.update(zip(before, now))
-        models.append((word, context, pair, sum(word.values()), len(word)))
-    size = models[0][4]
-    assert len(models[0][2]) > 1 << 20
+        return word, context, pair
+
+    size = len(counts(range(400))[0])
+    assert len(counts(range(400))[2]) > 1 << 20
 
     def chance(model, before, now):
-        word, context, pair, total, kinds = model
+        (word, context, pair), total, kinds = model
         alone = (word[now] + kinds / size) / (total + kinds)
         return 0.7 * pair[before, now] / context[before] + 0.3 * alone if context[before] else alone
 
@@ -241,13 +243,27 @@ def test_losses_equal_those_from_exact_counts(spark):
     found = crossentropy.loss_differences(df, spark.createDataFrame([(i,) for i in near], "doc_id long"), chunk_bytes=1 << 20)
     got = {r.doc_id: r for r in found.collect()}
     assert len(got) == 400
-    for i in (0, 1, 9, 200, 399):
-        now = texts[i].split()
-        both = [[chance(m, *x) for x in zip([None, *now[:-1]], now)] for m in models]
-        usual, close = -np.log2(both[0]).mean(), -np.log2(np.mean(both, 0)).mean()
+    for i in (0, 1, 399):
+        now, others = texts[i].split(), set(range(400)) - {i}
+        models = [counts(x) for x in (others, others & near, others - near)]
+        totals = [(m, m[0].total(), len(m[0])) for m in models]
+        both = np.array([[chance(m, *x) for x in zip([None, *now[:-1]], now)] for m in totals])
+        close, usual = (-np.log2((side + both[0]) / 2).mean() for side in both[1:])
         assert np.allclose([got[i].background_loss, got[i].target_loss, got[i].difference], [usual, close, close - usual])
 
 
+def test_losses_tell_how_a_text_reads_not_whether_it_is_listed(spark, data_dir):
+    """Good documents score alike with and without their label, and bad ones higher."""
+    folder = f"{data_dir}/sf0.01"
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    listed = labels.where("quality = 1 and doc_id % 2 = 0")
+    scored = crossentropy.loss_differences(documents, listed).join(labels, "doc_id")
+    group = F.when(F.col("quality") == 0, "bad").when(F.col("doc_id") % 2 == 0, "listed").otherwise("withheld")
+    mean = dict(scored.where("n_words > 20").groupBy(group).agg(F.avg("difference")).collect())
+    assert abs(mean["listed"] - mean["withheld"]) < 0.1
+    assert mean["bad"] > max(mean["listed"], mean["withheld"])
+
+
 def test_boundaries_are_the_best_of_all():
     lengths, counts = np.array([1, 2, 5, 6, 20, 21, 50]), np.array([5, 1, 9, 2, 3, 3, 1])
     cost = lambda ends: sum(n * (min(e for e in ends if e >= x) - x) for x, n in zip(lengths, counts))
