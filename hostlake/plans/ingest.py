@@ -8,11 +8,13 @@ so a side table never claims rows that did not commit.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlake import fs
 from hostlake.operators import cpu as C
 from hostlake.operators import journal as J
 from hostlake.operators.lake import FILE_ROWS, write_lake
@@ -20,6 +22,7 @@ from hostlake.operators.routing import profile_routes
 from hostlake.plans.cursors import write_cursor_table
 from hostlake.sources.lake import read_lake
 
+FINISHED = "attempt string, written bigint, rejected bigint"
 JOURNAL_OUTPUT = ["file_path", "line_no", "host"]
 
 
@@ -86,21 +89,27 @@ def agent_ingest(spark: SparkSession, journal_lines: DataFrame, snapshots: DataF
                  out_root: str, profile: str = "default") -> DataFrame:
     """Validate a route profile, then ingest every registered source with its own row cap.
 
-    Nothing is written when the profile is invalid.  Each source gets its own
-    lake, rejects and side tables under ``out_root/<source>``.  Returns one row
+    Nothing is written when the profile is invalid.  ``out_root`` belongs to one
+    run over one input: called with it again after a failure, the job keeps the
+    sources that had finished and ingests only the others.  Each attempt at a source writes to
+    ``out_root/<source>/attempt=<id>``; the source counts as finished once its row in
+    ``out_root/<source>/finished``, which names the attempt, is committed.  Returns one row
     per registered source: rows written and rows rejected.
     """
     registered = profile_routes(routes, profile)
     report = []
     for route in registered:
         source, cap = route["source"], int(route["max_rows"])
-        target = f"{out_root.rstrip('/')}/{source}"
-        if source == "journal":
-            res = journal_ingest(journal_lines, target, cap)
-        elif source == "cpu":
-            res = cpu_ingest(snapshots, target, cap)
-        else:
+        if source not in ("journal", "cpu"):
             report.append((source, 0, 0))
             continue
-        report.append((source, res.rows.count(), spark.read.parquet(res.rejects).count()))
+        base = f"{out_root.rstrip('/')}/{source}"
+        if not fs.exists(spark, f"{base}/finished/_SUCCESS"):
+            attempt = f"attempt={uuid.uuid4().hex[:12]}"
+            ingest, rows = (journal_ingest, journal_lines) if source == "journal" else (cpu_ingest, snapshots)
+            res = ingest(rows, f"{base}/{attempt}", cap)
+            done = [(attempt, res.rows.count(), spark.read.parquet(res.rejects).count())]
+            spark.createDataFrame(done, FINISHED).coalesce(1).write.mode("append").parquet(f"{base}/finished")
+        row = spark.read.schema(FINISHED).parquet(f"{base}/finished").first()
+        report.append((source, row.written, row.rejected))
     return spark.createDataFrame(report, "source string, written bigint, rejected bigint")

@@ -159,6 +159,29 @@ def test_invalid_profiles_start_nothing(spark, sources):
     assert not os.path.exists(out)
 
 
+def test_batch_ingest_goes_on_where_it_failed(spark, sources, monkeypatch):
+    """The second source fails at first; the next call keeps the first source's rows as they are."""
+    landings, routes, out = sources
+    lines, snaps = jobs.S.read_journal(spark, landings["journal"]["landing"]), jobs.S.read_cpu_snapshots(spark, landings["cpu"]["landing"])
+    calls, ingest_journal, ingest_cpu = [], jobs.G.journal_ingest, jobs.G.cpu_ingest
+
+    def once(*args):
+        calls.append(args)
+        return ingest_journal(*args)
+
+    def failing(*_):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(jobs.G, "journal_ingest", once)
+    monkeypatch.setattr(jobs.G, "cpu_ingest", failing)
+    routes = routes.orderBy(F.desc("source"))
+    with pytest.raises(OSError):
+        jobs.G.agent_ingest(spark, lines, snaps, routes, out, "ok")
+    monkeypatch.setattr(jobs.G, "cpu_ingest", ingest_cpu)
+    assert rows(jobs.G.agent_ingest(spark, lines, snaps, routes, out, "ok")) == [("cpu", 6, 1), ("journal", 10, 0), ("other", 0, 0)]
+    assert len(calls) == 1
+
+
 # Each key written once
 
 def test_replays_after_a_restart_write_no_key(spark, tmp_path):
