@@ -22,6 +22,7 @@ from hostlake.operators import lake as L
 from hostlake.operators import routing as K
 from hostlake.plans import incremental as I
 from hostlake.plans import ingest as G
+from hostlake.plans import upkeep as U
 from hostlake.schemas import COUNTERS, CURSOR_SAVES, JOURNAL_COLUMNS, SINK_ROUTES
 from hostlake.session import configure, new_work_dir
 from hostlake.sources import landing as S
@@ -548,3 +549,37 @@ def logins_after_failures(spark, folder):
 def new_error_messages(spark, folder):
     landed = records(spark, folder, ["host", "ts", "priority", "message", "systemd_unit"])
     return R.new_error_messages(landed, stored_journal(spark, folder))
+
+
+def error_outbreaks(spark, folder):
+    return R.error_outbreaks(records(spark, folder, ["host", "ts", "priority", "message", "systemd_unit"]))
+
+
+def unit_uptime(spark, folder):
+    configure(spark)
+    raw = S.read_journal(spark, _path(folder, "vm_manager_lines"))
+    return R.unit_uptime(J.journal_records(raw, ["seqnum_id", "seqnum", "host", "boot_id", "monotonic_ts", "message", "fields"]))
+
+
+def fleet_daily_health(spark, folder):
+    landed = records(spark, folder, ["host", "ts", "boot_id", "priority", "transport", "syslog_identifier", "message"])
+    return X.fleet_daily_health(landed, C.sample_status(snapshots(spark, folder)), _usage(spark, folder))
+
+
+# Upkeep of stored lakes --------------------------------------------------------
+
+def lake_compaction(spark, folder, target_rows: int = 1_000_000):
+    return U.lake_compaction(stored_journal(spark, folder), stored_cpu(spark, folder), new_work_dir(spark, "compaction"), target_rows)
+
+
+#: CPU samples before this time are thinned to one an hour.
+THIN_BEFORE = datetime(2026, 3, 4, tzinfo=timezone.utc)
+
+
+def cpu_lake_downsample(spark, folder, cutoff: datetime = THIN_BEFORE):
+    return U.cpu_lake_downsample(stored_cpu(spark, folder), new_work_dir(spark, "downsample"), cutoff).select(*CPU_OUT, "date", "hour")
+
+
+def journal_rejects_replay(spark, folder):
+    out = U.journal_rejects_replay(lines(spark, folder), stored_journal(spark, folder), new_work_dir(spark, "rejects-replay"))
+    return out.select(*WRITTEN_OUT)

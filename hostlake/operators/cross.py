@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.functions import cursor_seq, cursor_sid
-from hostlake.operators.journal_reports import is_error
+from hostlake.operators.journal_reports import is_error, is_failed_login, is_oom_kill
 
 
 def normalise_boot_id(boot_id):
@@ -80,3 +80,26 @@ def host_silence_gaps(records: DataFrame, snaps: DataFrame, min_gap_s: float = 9
     gap = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
     out = p.where(F.col("prev_ts").isNotNull()).withColumn("gap_s", gap).where(F.col("gap_s") > min_gap_s)
     return out.select("host", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), "gap_s")
+
+
+def fleet_daily_health(records: DataFrame, status: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per host and UTC date: errors, memory kills, failed logins, boots, failed samples and CPU load.
+
+    ``records`` are journal records, ``status`` is one row per delivered CPU sample with ``failed``, ``usage`` is
+    CPU usage per interval.  A sample fails if one of its deliveries did.  ``busy`` is NULL on days
+    without a valid interval, other figures are then 0.  All three are first summed per boot, so one
+    shuffle of small rows brings a host's day together.
+    """
+    day, boot = F.to_date("ts").alias("date"), normalise_boot_id(F.col("boot_id")).alias("boot")
+    journal = records.groupBy("host", day, boot).agg(
+        F.count("*").alias("records"), F.count_if(is_error(F.col("priority"))).alias("errors"),
+        F.count_if(is_oom_kill()).alias("oom_kills"), F.count_if(is_failed_login()).alias("failed_logins"))
+    samples = status.groupBy("host", "boot_id", "ts").agg(F.max("failed").alias("failed"))
+    samples = samples.groupBy("host", day, boot).agg(F.count("*").alias("samples"), F.count_if("failed").alias("failed_samples"))
+    load = usage.where((F.col("cpu") == "all") & F.col("valid")).groupBy("host", day, boot).agg(
+        F.sum("busy_ticks").alias("busy_ticks"), F.sum("total").alias("total"))
+    parts = journal.unionByName(samples, allowMissingColumns=True).unionByName(load, allowMissingColumns=True)
+    counts = ["records", "errors", "oom_kills", "failed_logins", "boots", "samples", "failed_samples"]
+    sums = {c: F.countDistinct("boot") if c == "boots" else F.coalesce(F.sum(c), F.lit(0)) for c in counts}
+    return parts.groupBy("host", "date").agg(
+        *[value.alias(c) for c, value in sums.items()], (F.sum("busy_ticks") / F.sum("total")).alias("busy"))

@@ -32,7 +32,8 @@ REASONS = ["malformed_json", "bad_realtime", "bad_monotonic", "bad_seqnum", "bad
 POSITION = ["file_path", "line_no", "host"]
 
 
-def _typed_columns(v: Column) -> dict[str, Column]:
+def typed_columns(v: Column) -> dict[str, Column]:
+    """The sixteen journal columns of a parsed record, by name."""
     return {
         "cursor": variant_string(v, "__CURSOR"),
         "monotonic_ts": variant_int(v, "__MONOTONIC_TIMESTAMP"),
@@ -92,7 +93,7 @@ def parse_journal(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else [c for c in raw.columns if c != "line"]
     c = classify(raw).where(F.col("reason").isNull() & ~F.col("blank"))
-    typed = _typed_columns(F.col("_v"))
+    typed = typed_columns(F.col("_v"))
     return c.select(*keep, *[typed[name].alias(name) for name in JOURNAL_COLUMNS])
 
 

@@ -70,17 +70,25 @@ def kernel_messages_by_boot(records: DataFrame) -> DataFrame:
     )
 
 
+def is_oom_kill() -> Column:
+    """Kernel records of a process killed for lack of memory."""
+    return (F.col("transport") == "kernel") & F.col("message").contains("Out of memory: Killed process")
+
+
+def is_failed_login() -> Column:
+    """SSH records of a failed password attempt."""
+    return (F.col("syslog_identifier") == "sshd") & F.col("message").startswith("Failed password for ")
+
+
 def oom_kills(records: DataFrame) -> DataFrame:
     """Per host and UTC date: kernel out-of-memory kills."""
-    r = records.where((F.col("transport") == "kernel") & F.col("message").contains("Out of memory: Killed process"))
+    r = records.where(is_oom_kill())
     return r.groupBy("host", F.to_date("ts").alias("date")).agg(F.count(F.lit(1)).alias("kills"))
 
 
 def login_failures(records: DataFrame) -> DataFrame:
     """Per client address: failed SSH password attempts, distinct hosts, first and last time."""
-    r = records.where(
-        (F.col("syslog_identifier") == "sshd") & F.col("message").startswith("Failed password for ")
-    )
+    r = records.where(is_failed_login())
     addr = F.regexp_extract(F.col("message"), r" from (\S+)", 1)
     r = r.withColumn("address", F.when(F.col("message").contains(" from "), addr)).where(
         F.col("address").isNotNull() & (F.col("address") != "")
@@ -287,20 +295,79 @@ def logins_after_failures(records: DataFrame, within_s: int = 3600) -> DataFrame
     return seen.where(~F.col("_failed") & (F.col("failures") > 0)).drop("_failed")
 
 
+def signed_errors(records: DataFrame) -> DataFrame:
+    """Error records that have a message, with its ``signature``: the message with numbers masked."""
+    kept = records.where(is_error(F.col("priority")) & F.col("message").isNotNull())
+    return kept.withColumn("signature", F.regexp_replace("message", "[0-9]+", "#"))
+
+
 def new_error_messages(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Kinds of error message (digits masked) per systemd unit that are in ``landed`` but not in ``stored``."""
-    def errors(records: DataFrame) -> DataFrame:
-        kept = records.where(is_error(F.col("priority")) & F.col("message").isNotNull())
-        return kept.withColumn("signature", F.regexp_replace("message", "[0-9]+", "#"))
-
-    new = errors(landed).groupBy("systemd_unit", "signature").agg(
+    new = signed_errors(landed).groupBy("systemd_unit", "signature").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("host").alias("hosts"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
     )
-    known = errors(stored).select(F.col("systemd_unit").alias("_unit"), F.col("signature").alias("_signature")).distinct()
+    known = signed_errors(stored).select(F.col("systemd_unit").alias("_unit"), F.col("signature").alias("_signature")).distinct()
     return new.join(known, F.col("systemd_unit").eqNullSafe(F.col("_unit")) & (F.col("signature") == F.col("_signature")), "left_anti")
 
 
+def error_outbreaks(records: DataFrame, window_s: int = 3600, min_hosts: int = 3) -> DataFrame:
+    """Times at which errors of one kind came from ``min_hosts`` hosts or more within ``window_s`` seconds.
+
+    A kind is a systemd unit (none is one too) and a signature.  Each error makes its host count from its own
+    time until ``window_s`` later, or until the host's next error of that kind.  These beginnings and ends,
+    summed in time order, give the number of hosts at every error without comparing errors with each other.
+    Work is split by kind and time slice; errors are also in the slice after their own.  Widespread errors at
+    most ``window_s`` apart are one outbreak.
+    """
+    span = window_s * 1_000_000
+    # Joins on the kind need keys that are never null.
+    kind = ["_unit", "_no_unit", "signature"]
+    e = signed_errors(records).select(
+        F.coalesce("systemd_unit", F.lit("")).alias("_unit"), F.col("systemd_unit").isNull().alias("_no_unit"), "signature",
+        "host", "ts", F.unix_micros("ts").alias("_us"))
+    own = F.floor(F.col("_us") / span)
+    e = e.select("*", F.posexplode(F.array(own, own + 1)).alias("_copy", "_slice")).repartition(*kind, "_slice")
+    following = F.lead("_us").over(Window.partitionBy(*kind, "_slice", "host").orderBy("_us"))
+    e = e.withColumn("_end", F.least(following, F.col("_us") + span + 1))
+    step = lambda at, hosts, error: F.struct(at.alias("_at"), F.lit(hosts).alias("_hosts"), error.alias("_error"))
+    e = e.select(*kind, "_slice", "ts", F.inline(F.array(step(F.col("_us"), 1, F.col("_copy") == 0), step(F.col("_end"), -1, F.lit(False)))))
+    # The default frame takes in all steps of the same moment.
+    e = e.withColumn("spread", F.sum("_hosts").over(Window.partitionBy(*kind, "_slice").orderBy("_at")))
+    wide = e.where(F.col("_error") & (F.col("spread") >= min_hosts)).select(*kind, "ts", "spread")
+    runs = gap_sessions(wide, kind, "ts", window_s, F.date_trunc("hour", "ts")).groupBy(*kind, F.col("session_start").alias("start_ts")).agg(
+        F.max("ts").alias("end_ts"), F.count("*").alias("errors"), F.max("spread").alias("peak_hosts"))
+    return runs.select(F.when(~F.col("_no_unit"), F.col("_unit")).alias("systemd_unit"), "signature", "start_ts", "end_ts", "errors", "peak_hosts")
+
+
+def unit_uptime(records: DataFrame) -> DataFrame:
+    """Per host, boot and systemd unit: seconds observed and up, outages, and the share of time up.
+
+    ``records`` are the service manager's.  A unit is observed from its first start or stop message to the
+    boot's last record, and is up from each start message to its next message.  A stop right after
+    a start is an outage.  The clock is the monotonic one.  Records without a boot id are left out.
+    """
+    r = records.where(F.col("boot_id").isNotNull())
+    ends = r.groupBy("host", "boot_id").agg(F.max("monotonic_ts").alias("end"))
+    text = F.col("message")
+    up = text.startswith("Started ")
+    down = text.startswith("Stopped ") | text.contains(": Failed with result ") | text.contains(": Deactivated successfully")
+    m = _fields_variant(r.where(up | down)).select(
+        "host", "boot_id", variant_string(F.col("_f"), "UNIT").alias("unit"), up.alias("up"), "monotonic_ts", "seqnum", "seqnum_id")
+    order = Window.partitionBy("host", "boot_id", "unit").orderBy("monotonic_ts", "seqnum", "seqnum_id")
+    m = m.where(F.col("unit").isNotNull()).withColumns({"next": F.lead("monotonic_ts").over(order), "next_up": F.lead("up").over(order)})
+    units = m.groupBy("host", "boot_id", "unit").agg(
+        F.min("monotonic_ts").alias("start"), F.sum(F.when(F.col("up"), F.col("next") - F.col("monotonic_ts"))).alias("closed"),
+        F.max(F.when(F.col("up") & F.col("next").isNull(), F.col("monotonic_ts"))).alias("open"),
+        F.count_if(F.col("up") & ~F.col("next_up")).alias("outages"))
+    units = units.join(ends, ["host", "boot_id"])
+    seconds = lambda us: us / F.lit(1e6)
+    up_us = F.coalesce("closed", F.lit(0)) + F.coalesce(F.col("end") - F.col("open"), F.lit(0))
+    observed = F.col("end") - F.col("start")
+    return units.select("host", "boot_id", "unit", seconds(observed).alias("observed_s"), seconds(up_us).alias("up_s"), "outages",
+                        F.try_divide(up_us, observed).alias("availability"))
+
+
 def merged_times(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """host and ts of every record that is stored or landed, one per (seqnum_id, seqnum).
 
