@@ -1,10 +1,14 @@
 """WARC archives as a Spark data source, for writing and reading.
 
-Each task writes one archive.  A record is a block of headers in plain text and, for
-responses, an HTTP message whose body is compressed.  When reading, every archive is
-a partition; conditions on header columns are tested on the headers alone, and the
+Each task writes archives of about ``ARCHIVE_BYTES``.  A record is a block of headers in
+plain text and, for responses, an HTTP message whose body is compressed.  When reading, every
+archive is a partition; conditions on header columns are tested on the headers alone, and the
 bodies of records that fail them, or of all records with ``payload=false``, are
-stepped over without being read or decompressed.
+stepped over without being decoded.
+
+Archives of other crawlers can be read too, also as ``.warc.gz``.  The payload of an HTTP
+record is its body without chunking and gzip; that of any other record is its whole block.
+``payload_length`` is null where an archive does not give it.
 
 Paths may be on any file system that pyarrow knows (local or shared folders, HDFS, S3, GCS).
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 import gzip
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -34,6 +39,8 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-E
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of payload in one batch of rows.
 BATCH_BYTES = 8 << 20
+#: Bytes after which a task begins a new archive, so that readers can share the work.
+ARCHIVE_BYTES = 1 << 30
 
 
 def _clean(value: object) -> str:
@@ -54,40 +61,77 @@ def encode_record(row: dict, date: str) -> bytes:
     return "\r\n".join(["WARC/1.1", *head]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _headers(stream) -> dict[str, str]:
+    """Header lines up to the next empty line, with names in lower case."""
+    found = {}
+    while line := stream.readline().strip():
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        found[name.strip().lower()] = value.strip()
+    return found
+
+
+def _unchunked(body: bytes) -> bytes:
+    """Body sent in chunks, put together.  Archives often hold bodies already put together; these stay as they are."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].partition(b";")[0], 16)
+        except ValueError:
+            return body
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + size])
+        at = end + 4 + size
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def http_body(message: bytes) -> bytes:
+    """Body of an HTTP message.  A compressed body that was cut off gives what can be read of it."""
+    stream = io.BytesIO(message)
+    stream.readline()
+    headers = _headers(stream)
+    body = stream.read()
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    if "gzip" not in headers.get("content-encoding", "").lower() or not body.startswith(b"\x1f\x8b"):
+        return body
+    try:
+        return gzip.decompress(body)
+    except (EOFError, OSError, zlib.error):
+        return zlib.decompressobj(wbits=31).decompress(body)
+
+
 def read_records(stream, wanted, payload: bool) -> Iterator[dict]:
     """Records of an open archive whose headers ``wanted`` accepts; other blocks are skipped."""
-    columns = {name.lower(): column for column, name in HEADERS.items()}
     while line := stream.readline():
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"no WARC record at byte {stream.tell() - len(line)}")
-        row, length = dict.fromkeys(HEADERS), 0
-        while line := stream.readline().strip():
-            name, _, value = line.decode().partition(":")
-            if name.lower() == "content-length":
-                length = int(value)
-            elif column := columns.get(name.lower()):
-                row[column] = int(value) if column == "payload_length" else value.strip()
-        if not wanted(row) or not payload or not length:
-            stream.seek(length, 1)
-            row["payload"] = None
+        headers = _headers(stream)
+        length = int(headers.get("content-length", 0))
+        row = {column: headers.get(name.lower()) for column, name in HEADERS.items()} | {"payload": None}
+        if row["payload_length"] is not None:
+            row["payload_length"] = int(row["payload_length"])
+        kept = wanted(row)
+        if kept and payload and length:
+            block = stream.read(length)
+            row["payload"] = http_body(block) if headers.get("content-type", "").startswith("application/http") else block
         else:
-            head, _, body = stream.read(length).partition(b"\r\n\r\n")
-            row["payload"] = gzip.decompress(body) if b"content-encoding: gzip" in head.lower() else body
-        if wanted(row):
+            stream.seek(length, 1)
+        if kept:
             yield row
 
 
 class _Committed(WriterCommitMessage):
-    """Name of a task's archive."""
+    """Names of a task's archives."""
 
-    def __init__(self, name: str):
-        self.name = name
+    def __init__(self, names: list[str]):
+        self.names = names
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Writes an archive per task under a temporary name; only those of tasks that count get their final one."""
+    """Writes archives under temporary names; only those of tasks that count get their final ones."""
 
     def __init__(self, path: str):
         self.path = path
@@ -95,24 +139,30 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         files, root = fs.FileSystem.from_uri(self.path)
         files.create_dir(root, recursive=True)
-        name, date = f"{root}/{uuid.uuid4().hex}.warc", datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-        with files.open_output_stream(f"{name}.open") as out:
+        names, out, date = [], None, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+        try:
             for batch in iterator:
                 for row in range(batch.num_rows):
+                    if out is None or out.tell() >= ARCHIVE_BYTES:
+                        if out is not None:
+                            out.close()
+                        names.append(f"{root}/{uuid.uuid4().hex}.warc")
+                        out = files.open_output_stream(f"{names[-1]}.open")
                     out.write(encode_record({c: batch.column(c)[row].as_py() for c in batch.schema.names}, date))
-        return _Committed(name)
+        finally:
+            if out is not None:
+                out.close()
+        return _Committed(names)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
         files, _ = fs.FileSystem.from_uri(self.path)
-        for m in messages:
-            if m is not None:
-                files.move(f"{m.name}.open", m.name)
+        for name in (n for m in messages if m is not None for n in m.names):
+            files.move(f"{name}.open", name)
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         files, _ = fs.FileSystem.from_uri(self.path)
-        for m in messages:
-            if m is not None:
-                files.delete_file(f"{m.name}.open")
+        for name in (n for m in messages if m is not None for n in m.names):
+            files.delete_file(f"{name}.open")
 
 
 class WarcReader(DataSourceReader):
@@ -135,14 +185,15 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         files, root = fs.FileSystem.from_uri(self.path)
         found = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        return [InputPartition(f.path) for f in sorted(found, key=lambda f: -f.size) if f.path.endswith(".warc")] or [InputPartition(None)]
+        return [InputPartition(f.path) for f in sorted(found, key=lambda f: -f.size) if f.path.endswith((".warc", ".warc.gz"))] or [InputPartition(None)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         if partition.value is None:
             return
         files, _ = fs.FileSystem.from_uri(self.path)
         kinds = [(c, pa.int64() if c == "payload_length" else pa.string()) for c in HEADERS] + [("payload", pa.binary())]
-        with io.BufferedReader(files.open_input_file(partition.value), 1 << 18) as stream:
+        archive = files.open_input_file(partition.value)
+        with io.BufferedReader(gzip.GzipFile(fileobj=archive) if partition.value.endswith(".gz") else archive, 1 << 18) as stream:
             rows, size = [], 0
             for row in read_records(stream, self.wanted, self.payload):
                 rows.append(row)
