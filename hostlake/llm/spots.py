@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.llm.words import let
@@ -75,3 +75,41 @@ def likeness(a: Column, b: Column) -> Column:
         .when(F.abs(length_partition(a) - length_partition(b)) > 1, 0.0)
         .otherwise(let(both, lambda n: n / (F.size(a) + F.size(b) - n)))
     )
+
+
+def print_id(spots: Column) -> Column:
+    """Id of a fingerprint; equal fingerprints share it."""
+    return F.sha2(fingerprint_text(spots), 256)
+
+
+def similar_prints(queries: DataFrame, documents: DataFrame, percent: int = 80) -> DataFrame:
+    """Fingerprints of ``documents`` whose Jaccard similarity with one of ``queries`` is ``percent`` or more.
+
+    Both tables have fingerprints in ``spots``.  Returns ``query`` and ``match`` (ids as ``print_id`` gives them) and
+    ``likeness``, a row per pair of different fingerprints: texts with equal ones, empty ones among them,
+    share an id and need no search.  Null fingerprints match nothing.
+
+    Sets are divided into bands by length, so narrow that similar ones lie in the same band or the next.
+    Within these, a set can only be similar if it holds one of the query's rarest spots: of n spots
+    it must share ``percent``, so it cannot miss all of the first n - ``percent`` * n + 1.
+    """
+    if not 0 < percent < 100:
+        raise ValueError("percent must lie between 0 and 100")
+    size = F.size("spots")
+    # A little wider than the exact ratio, so that rounding never puts similar sets two bands apart.
+    band = F.floor(F.log(size.cast("double")) / (math.log(100 / percent) * (1 + 1e-9)))
+    prints = lambda df: df.select("spots").where(size > 0).distinct().select(print_id(F.col("spots")).alias("id"), "spots", band.alias("band"))
+    asked, known = prints(queries), prints(documents)
+    postings = known.select("id", "band", F.explode("spots").alias("spot"))
+    wanted = asked.select(F.col("id").alias("query"), F.col("band").alias("own"), size.alias("n"), F.explode("spots").alias("spot"))
+    common = postings.groupBy("spot").agg(F.count("*").alias("texts"))
+    ranked = wanted.join(common, "spot").groupBy("query", "own", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "spot"))).alias("found"))
+    # Spots that no document holds are the rarest of all and take up places of the first ones.
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("found"))
+    rare = ranked.where(first > 0).select("query", "own", F.explode(F.slice("found", F.lit(1), first.cast("int"))["spot"]).alias("spot"))
+    rare = rare.select("query", "spot", F.explode(F.array(*[F.col("own") + d for d in (-1, 0, 1)])).alias("band"))
+    pairs = postings.join(rare, ["band", "spot"]).where(F.col("id") != F.col("query")).select("query", F.col("id").alias("match")).distinct()
+    pairs = pairs.join(asked.select(F.col("id").alias("query"), F.col("spots").alias("a")), "query")
+    pairs = pairs.join(known.select(F.col("id").alias("match"), F.col("spots").alias("b")), "match")
+    pairs = pairs.withColumn("both", F.size(F.array_intersect("a", "b"))).withColumn("either", F.size("a") + F.size("b") - F.col("both"))
+    return pairs.where(100 * F.col("both") >= percent * F.col("either")).select("query", "match", (F.col("both") / F.col("either")).alias("likeness"))
