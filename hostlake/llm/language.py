@@ -98,6 +98,7 @@ def grow(languages: list[str], language: np.ndarray, code: np.ndarray, count: np
 def fit_languages(documents: DataFrame, text: str = "text", language: str = "lang", order: int = 3, texts_per_language: int = 400) -> ContextTrees:
     """Grow trees from about ``texts_per_language`` texts of every language, picked by a hash of the text.
 
+    Copies of a text count once, so that one much-copied text is not taken for its language.
     The bound keeps the trees' size fixed however large the corpus is; all texts of a
     language with fewer are used.  Rows without text or language are left out.  With
     no usable row the model knows no language and answers ``und`` everywhere.
@@ -108,7 +109,7 @@ def fit_languages(documents: DataFrame, text: str = "text", language: str = "lan
     if not languages:
         return ContextTrees([], [np.zeros(0, np.uint64)], [np.zeros((0, 0), np.float32)], [np.zeros(0, np.uint64)], [np.zeros((0, 0), np.float32)])
     table = F.create_map(*[F.lit(x) for kv in ((lang, min(1.0, texts_per_language / sizes[lang])) for lang in languages) for x in kv])
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < table[F.col("lang")] * (1 << 20))
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < table[F.col("lang")] * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

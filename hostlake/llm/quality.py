@@ -153,8 +153,8 @@ def train_scorer(x: np.ndarray, y: np.ndarray, steps: int = 400, penalty: float
 def fit_quality(documents: DataFrame, text: str = "text", training_texts: int = 4000) -> QualityModel:
     """Estimate the heuristics over all documents, then train the scorer on about ``training_texts`` of them.
 
-    The training texts are picked by a hash of the text; the bound keeps the driver's
-    share fixed at any corpus size.  Without documents every text scores 0.5.
+    The training texts are picked by a hash of the text, each once however many copies it has; the
+    bound keeps the driver's share fixed at any corpus size.  Without documents every text scores 0.5.
     """
     rows = documents.select(F.col(text).alias("text")).where("text is not null")
     counted = rows.groupBy(vote_pattern("text").alias("pattern")).agg(F.count("*").alias("n")).toPandas()
@@ -169,7 +169,7 @@ def fit_quality(documents: DataFrame, text: str = "text", training_texts: int =
         return pa.array([row.astype(np.float16).tobytes() for row in per_text(column, features, np.float32)], pa.binary())
 
     share = min(1.0, training_texts / n.sum())
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).distinct()
     sample = sample.select(vote_pattern("text").alias("pattern"), packed("text").alias("x")).toPandas()
     if not len(sample):
         return QualityModel(np.zeros(width, np.float32), 0.0, accuracy)
