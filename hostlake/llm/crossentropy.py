@@ -11,7 +11,8 @@ Counts are exact and kept by a 64-bit key for every word, context and pair, howe
 there are.  Documents are dealt into chunks; a chunk sends each of its keys once to the
 key's range, where the counts of all chunks are added up, and gets the sums back in the
 order of its keys.  So no table of all keys is ever in one place, and a frequent word or
-pair costs its range no more than one entry per chunk.
+pair costs its range no more than one entry per chunk.  Ranges without keys of a chunk are
+not sent, so what travels grows with the text alone.  Each chunk gets the models' totals in one row.
 """
 
 from __future__ import annotations
@@ -111,10 +112,10 @@ def loss_differences(documents: DataFrame, target: DataFrame, key: str = "doc_id
         of, keys, places = _keys(own["text"])
         n = np.stack([np.bincount(x.ravel(), minlength=len(keys)).astype(np.int32) for x in (places, places[:, near[of]])])
         ends = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
-        # A range without keys of this chunk gets a row too, as its totals are needed.
-        parts = [slice(a, b) for a, b in zip(ends[:-1], ends[1:])]
+        used = np.flatnonzero(np.diff(ends))
+        parts = [slice(ends[i], ends[i + 1]) for i in used]
         return pa.table({
-            "range": np.arange(ranges), "chunk": np.full(ranges, chunk), "keys": pa.array([_packed(keys[x]) for x in parts], pa.binary()),
+            "range": used, "chunk": np.full(len(used), chunk), "keys": pa.array([_packed(keys[x]) for x in parts], pa.binary()),
             **{name: pa.array([_packed(c[x]) for x in parts], pa.binary()) for name, c in zip(("n", "near"), n)},
         })
 
@@ -124,21 +125,27 @@ def loss_differences(documents: DataFrame, target: DataFrame, key: str = "doc_id
         sent = np.concatenate(sent)
         keys, places = np.unique(sent, return_inverse=True)
         del sent
-        n, near = (np.bincount(places, np.concatenate(_unpacked(table[c], np.int32)), len(keys)).astype(np.int64) for c in ("n", "near"))
-        is_word = (keys & WORD).astype(bool)
-        totals = [f(x[is_word]) for x in (n, near, n - near) for f in (np.sum, np.count_nonzero)]
+        sums_of = (np.bincount(places, np.concatenate(_unpacked(table[c], np.int32)), len(keys)).astype(np.int64) for c in ("n", "near"))
         return pa.table({
             "chunk": table["chunk"], "range": table["range"],
-            **{name: pa.array([_packed(x) for x in np.split(c[places], ends)], pa.binary()) for name, c in (("n", n), ("near", near))},
-            **{name: np.full(len(table), x, np.int64) for name, x in zip(TOTALS, totals)},
+            **{name: pa.array([_packed(x) for x in np.split(c[places], ends)], pa.binary()) for name, c in zip(("n", "near"), sums_of)},
         })
 
+    def total(table: pa.Table) -> pa.Table:
+        sent = np.concatenate(_unpacked(table["keys"], np.uint64))
+        is_word = (sent & WORD).astype(bool)
+        keys, places = np.unique(sent[is_word], return_inverse=True)
+        n, near = (np.bincount(places, np.concatenate(_unpacked(table[c], np.int32))[is_word], len(keys)).astype(np.int64) for c in ("n", "near"))
+        found = [f(x) for x in (n, near, n - near) for f in (np.sum, np.count_nonzero)]
+        return pa.table({name: np.array([x], np.int64) for name, x in zip(TOTALS, found)})
+
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        own, counts = table.filter(pc.invert(table["listed"])), counts.sort_by("range")
+        own, totals = table.filter(pc.invert(table["listed"])), counts.filter(pc.is_null(counts["range"]))
+        counts = counts.filter(pc.is_valid(counts["range"])).sort_by("range")
         of, _, places = _keys(own["text"])
-        n, near = (np.concatenate(_unpacked(counts[c], np.int64))[places] for c in ("n", "near"))
+        n, near = (np.concatenate([np.zeros(0, np.int64), *_unpacked(counts[c], np.int64)])[places] for c in ("n", "near"))
         mine, once, length = in_target(table, own)[of], own_counts(of, places), sums(of, None, len(own))[of]
-        totals = [pc.sum(counts[c]).as_py() or 0 for c in TOTALS]
+        totals = [pc.sum(totals[c]).as_py() or 0 for c in TOTALS]
         chances = []
         for seen, inside, total, kinds in zip((n, near, n - near), (np.ones(len(of), bool), mine, ~mine), totals[::2], totals[1::2]):
             left = seen - once * inside
@@ -152,6 +159,11 @@ def loss_differences(documents: DataFrame, target: DataFrame, key: str = "doc_id
 
     totals = ", ".join(f"{c} long" for c in TOTALS)
     counted = rows.applyInArrow(count, "range long, chunk long, keys binary, n binary, near binary").groupBy("range")
-    added = counted.applyInArrow(add, f"chunk long, range long, n binary, near binary, {totals}").groupBy("chunk")
+    added = counted.applyInArrow(add, "chunk long, range long, n binary, near binary")
+    overall = counted.applyInArrow(total, totals).agg(*[F.sum(c).alias(c) for c in TOTALS])
+    # One row for each chunk, by thousands, so that no list of all chunks is made.
+    overall = overall.select(F.expr(f"explode(sequence(0L, {(chunks - 1) // 1000}L)) as thousand"), *TOTALS)
+    overall = overall.select(F.expr(f"explode(sequence(thousand * 1000, least(thousand * 1000 + 999, {chunks - 1}L))) as chunk"), *TOTALS)
+    added = added.unionByName(overall, allowMissingColumns=True).groupBy("chunk")
     fields = [StructField(key, kind), StructField("n_words", LongType()), *(StructField(c, DoubleType()) for c in ("target_loss", "background_loss", "difference"))]
     return rows.cogroup(added).applyInArrow(score, StructType(fields))
