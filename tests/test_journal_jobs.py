@@ -283,3 +283,120 @@ def test_sequence_reports(spark, landed):
         per_host[a["host"]].append((a["seqnum_id"], a["seqnum"]))
     exp = {h: (len(v), len(set(v))) for h, v in per_host.items()}
     assert {r.host: (r.lines, r.records) for r in jobs.replay_summary(spark, folder).collect()} == exp
+
+
+def _is_error(a):
+    return a["priority"] is not None and a["priority"] <= 3
+
+
+def test_reports_by_boot(spark, landed):
+    folder, _, accepted = landed
+    boots, kernel = defaultdict(list), defaultdict(list)
+    for a in first_landed(accepted)[0].values():
+        if a["boot_id"] is not None:
+            boots[a["host"], a["boot_id"]].append(a)
+            if a["transport"] == "kernel":
+                kernel[a["host"], a["boot_id"]].append(a)
+    times = lambda group: [a["ts"] for a in group]
+    got = {(r.host, r.boot_id): (_utc(r.first_ts), _utc(r.last_ts), r.records, r.units) for r in jobs.boot_sessions(spark, folder).collect()}
+    assert got == {k: (min(times(g)), max(times(g)), len(g), len({a["systemd_unit"] for a in g} - {None})) for k, g in boots.items()}
+    got = {(r.host, r.boot_id): (r.records, r.errors, _utc(r.first_ts)) for r in jobs.kernel_messages_by_boot(spark, folder).collect()}
+    assert got == {k: (len(g), sum(map(_is_error, g)), min(times(g))) for k, g in kernel.items()}
+
+    plain = lambda boot: boot.replace("-", "").lower()
+    records, samples = Counter(), defaultdict(set)
+    for (host, boot), group in boots.items():
+        records[host, plain(boot)] += len(group)
+    for r in jobs.read_cpu_snapshots(spark, folder).collect():
+        if r.boot_id is not None:
+            samples[r.host, plain(r.boot_id)].add(r.ts)
+    got = {(r.host, r.boot_id): (r.journal_records, r.cpu_samples, r.in_both) for r in jobs.boot_id_alignment(spark, folder).collect()}
+    both = {k: (records[k], len(samples.get(k, ()))) for k in {*records, *samples}}
+    assert {k: v for k, v in got.items() if k[1] is not None} == {k: (a, b, a > 0 and b > 0) for k, (a, b) in both.items()}
+
+
+def test_reports_on_identity_and_keys(spark, landed):
+    folder, _, accepted = landed
+    hosts, keys, identifiers = defaultdict(list), defaultdict(list), defaultdict(list)
+    for a in first_landed(accepted)[0].values():
+        hosts[a["host"]].append(a["fields"])
+        identifiers[a["syslog_identifier"]].append(_is_error(a))
+        for key, value in a["fields"].items():
+            keys[key].append((a["host"], isinstance(value, str)))
+    texts = lambda group, key: [f[key] for f in group if isinstance(f.get(key), str)]
+    got = {r.host: (r.machine_ids, r.hostnames, r.records_without_id) for r in jobs.host_identity(spark, folder).collect()}
+    assert got == {
+        h: (sorted(set(texts(g, "_MACHINE_ID"))), sorted({x.lower() for x in texts(g, "_HOSTNAME")}), len(g) - len(texts(g, "_MACHINE_ID")))
+        for h, g in hosts.items()
+    }
+    got = {r.key: (r.records, r.hosts, r.non_string) for r in jobs.residual_key_frequency(spark, folder).collect()}
+    assert got == {k: (len(g), len({h for h, _ in g}), sum(not is_text for _, is_text in g)) for k, g in keys.items()}
+    got = {r.syslog_identifier: (r.records, r.errors, round(r.error_share, 12)) for r in jobs.identifier_error_share(spark, folder).collect()}
+    assert got == {k: (len(g), sum(g), round(sum(g) / len(g), 12)) for k, g in identifiers.items()}
+
+
+def test_quality_of_accepted_lines(spark, landed):
+    folder, _, accepted = landed
+    for r in jobs.journal_null_rates(spark, folder).collect():
+        nulls = sum(a[r.column_name] is None for a in accepted)
+        assert (r.rows, r.nulls, round(r.null_share, 12)) == (len(accepted), nulls, round(nulls / len(accepted), 12))
+
+    def part(cursor, name):
+        return next((x[2:] for x in cursor.split(";") if x.startswith(f"{name}=")), None)
+
+    expected = Counter()
+    for a in accepted:
+        sid, place = part(a["cursor"], "s"), part(a["cursor"], "i")
+        try:
+            seq = int(place, 16) if place and place.isalnum() and int(place, 16) < 1 << 63 else None
+        except ValueError:
+            seq = None
+        if (sid, seq) != (a["seqnum_id"], a["seqnum"]):
+            expected[a["file_path"], a["line_no"], a["seqnum_id"], a["seqnum"], a["cursor"], sid or None, seq] += 1
+    columns = ["file_path", "line_no", "seqnum_id", "seqnum", "cursor", "cursor_sid", "cursor_seq"]
+    assert Counter(map(tuple, jobs.cursor_consistency(spark, folder).select(columns).collect())) == expected
+
+
+def test_errors_beside_load(spark, landed):
+    folder, _, accepted = landed
+    records, errors = Counter(), Counter()
+    for a in first_landed(accepted)[0].values():
+        hour = a["host"], a["ts"].replace(minute=0, second=0, microsecond=0)
+        records[hour] += 1
+        errors[hour] += _is_error(a)
+    busy = {(r.host, _utc(r.hour_start)): r.busy for r in jobs.cpu_shares_hourly(spark, folder).collect()}
+    got = {(r.host, _utc(r.hour_start)): (r.records, r.errors, r.busy) for r in jobs.errors_vs_cpu_busy(spark, folder).collect()}
+    assert set(got) == {*records, *busy}
+    for k, (n, bad, share) in got.items():
+        assert (n, bad) == (records[k], errors[k]) and share == (pytest.approx(busy[k]) if busy.get(k) is not None else None)
+
+
+def test_merged_sources_keep_every_row(spark, landed):
+    folder, _, accepted = landed
+    merged = jobs.merge_sources(spark, folder)
+    rows = merged.select("source", "host", "ts", "seqnum", "message", "cpu", "idle").collect()
+    journal = Counter((r.host, _utc(r.ts), r.seqnum, r.message, r.cpu, r.idle) for r in rows if r.source == "journal")
+    assert journal == Counter((a["host"], a["ts"], a["seqnum"], a["message"], None, None) for a in accepted)
+    cpu = Counter((r.host, r.ts, r.seqnum, r.message, r.cpu, r.idle) for r in rows if r.source == "cpu")
+    expected = jobs.parse_cpu(spark, folder).select("host", "ts", "cpu", "idle").collect()
+    assert cpu == Counter((r.host, r.ts, None, None, r.cpu, r.idle) for r in expected)
+    assert len(rows) == journal.total() + cpu.total()
+
+
+def test_estimates_stay_within_their_bounds(spark, landed):
+    folder, _, accepted = landed
+    units, per_host, days = defaultdict(set), Counter(), defaultdict(Counter)
+    for a in first_landed(accepted)[0].values():
+        per_host[a["host"]] += 1
+        units[a["host"]] |= {a["systemd_unit"]} - {None}
+        days[a["ts"].date()][a["syslog_identifier"]] += 1
+    got = {r.host: r for r in jobs.approx_distinct_units(spark, folder).collect()}
+    assert {h: r.records for h, r in got.items()} == dict(per_host)
+    assert all(abs(r.units_estimate - len(units[h])) <= 0.05 * len(units[h]) for h, r in got.items())
+    found = {(r.date, r.syslog_identifier): r for r in jobs.approx_top_identifiers(spark, folder).collect()}
+    for day, counts in days.items():
+        n = counts.total()
+        assert {(day, i) for i, c in counts.items() if i is not None and c >= 0.05 * n} <= set(found)
+    for (day, identifier), r in found.items():
+        n, true = days[day].total(), days[day][identifier]
+        assert r.day_records == n and true >= 0.04 * n and abs(r.est_records - true) <= 0.01 * n
