@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``."""
+    p, fs = _path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents where they are missing."""
     p, fs = _path(spark, path)

@@ -459,7 +459,7 @@ def agent_ingest_stream(spark, folder, profile: str = "default"):
 
 def _changelog(spark, updates: DataFrame, keys: list[str], name: str) -> DataFrame:
     work = new_work_dir(spark, name)
-    q = ST.write_changelog(updates, f"{work}/out", f"{work}/checkpoint", name.replace("-", "_"))
+    q = ST.write_changelog(updates, f"{work}/out", f"{work}/checkpoint", name.replace("-", "_"), keys=keys)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

@@ -13,17 +13,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hostlake import fs
 from hostlake.operators import cpu as C
 from hostlake.operators import journal as J
 from hostlake.operators.journal_reports import is_error
 
 
 def write_changelog(updates: DataFrame, path: str, checkpoint: str, name: str, available_now: bool = True,
-                    trigger: str = "60 seconds") -> StreamingQuery:
-    """Run an update-mode aggregate, writing each batch's changed rows under ``path/batch=<id>``."""
+                    trigger: str = "60 seconds", keys: list[str] | None = None, snapshot_every: int = 100) -> StreamingQuery:
+    """Run an update-mode aggregate, writing each batch's changed rows under ``path/batch=<id>``.
+
+    With ``keys``, every ``snapshot_every`` batches the result so far is also written whole, to
+    ``path/before=<id>``, so a reader needs only the newest snapshot and the batches since.  Older
+    folders are no longer read and may expire.
+    """
     root = path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # All earlier batches are committed, so a repeated batch writes the same snapshot again.
+        if keys and batch_id and batch_id % snapshot_every == 0:
+            so_far = read_changelog(batch.sparkSession, root, keys, before=batch_id)
+            so_far.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/before={batch_id}")
         batch.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/batch={batch_id}")
 
     w = updates.writeStream.outputMode("update").queryName(name).option("checkpointLocation", checkpoint)
@@ -31,9 +41,20 @@ def write_changelog(updates: DataFrame, path: str, checkpoint: str, name: str, a
     return w.foreachBatch(write_batch).start()
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current result of a changelog: per key, the row written by the highest batch."""
-    log = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch=*")
+def read_changelog(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Current result of a changelog, or that before a batch: per key, the row written last.
+
+    Reads the newest complete snapshot and the batches since.
+    """
+    root = path.rstrip("/")
+    numbers = lambda kind: [int(n.removeprefix(kind)) for n in fs.names(spark, root) if n.startswith(kind)]
+    whole = [n for n in numbers("before=") if (before is None or n < before) and fs.exists(spark, f"{root}/before={n}/_SUCCESS")]
+    start = max(whole, default=0)
+    since = [f"{root}/batch={n}" for n in numbers("batch=") if n >= start and (before is None or n < before)]
+    parts = [spark.read.option("basePath", root).parquet(*since)] if since or not whole else []
+    if whole:
+        parts.append(spark.read.parquet(f"{root}/before={start}").withColumn("batch", F.lit(-1)))
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
 
