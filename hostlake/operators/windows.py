@@ -20,6 +20,11 @@ def previous_row(df: DataFrame, keys: list[str], order: str, bucket: Column, car
     Work is partitioned by (keys, bucket); ``bucket`` must not decrease as
     ``order`` grows.  Rows tied on ``order`` keep an arbitrary but fixed order.
     """
+    return _previous_row(df, keys, order, bucket, carry).drop("_bucket")
+
+
+def _previous_row(df: DataFrame, keys: list[str], order: str, bucket: Column, carry: list[str]) -> DataFrame:
+    """As ``previous_row``, with the rows still partitioned by ``keys`` and the ``_bucket`` column."""
     cols = [order, *carry]
     b = df.withColumn("_bucket", bucket)
     last = b.groupBy(*keys, "_bucket").agg(F.max(F.struct(*cols)).alias("_last"))
@@ -28,11 +33,10 @@ def previous_row(df: DataFrame, keys: list[str], order: str, bucket: Column, car
     joined = b.join(last, on=[*keys, "_bucket"], how="left")
     w = Window.partitionBy(*keys, "_bucket").orderBy(order)
     first = F.row_number().over(w) == 1
-    out = joined.select(
+    return joined.select(
         "*",
         *[F.when(first, F.col(f"_carry.{c}")).otherwise(F.lag(c).over(w)).alias(f"prev_{c}") for c in cols],
-    )
-    return out.drop("_carry", "_bucket")
+    ).drop("_carry")
 
 
 def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_s: float, bucket: Column) -> DataFrame:
@@ -42,10 +46,9 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_s: float, bucket:
     Sessions may cross buckets: the last session start of earlier buckets is
     carried into each bucket from the per-bucket table.
     """
-    p = previous_row(df, keys, ts, bucket, [])
+    p = _previous_row(df, keys, ts, bucket, [])
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"prev_{ts}"))
     p = p.withColumn("_start", F.col(f"prev_{ts}").isNull() | (gap > int(gap_s * 1_000_000)))
-    p = p.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     p = p.withColumn("_run_start", F.max(F.when(F.col("_start"), F.col(ts))).over(w))
     starts = p.groupBy(*keys, "_bucket").agg(F.max(F.when(F.col("_start"), F.col(ts))).alias("_last_start"))
