@@ -12,7 +12,7 @@ there are.  Documents are dealt into chunks; a chunk sends each of its keys once
 key's range, where the counts of all chunks are added up, and gets the sums back in the
 order of its keys.  So no table of all keys is ever in one place, and a frequent word or
 pair costs its range no more than one entry per chunk.  Ranges without keys of a chunk are
-not sent, so what travels grows with the text alone.  Each chunk gets the models' totals in one row.
+not sent, so there are never more rows than keys.  Each chunk gets the models' totals in one row.
 """
 
 from __future__ import annotations
