@@ -337,7 +337,9 @@ def test_reports_on_identity_and_keys(spark, landed):
 
 def test_quality_of_accepted_lines(spark, landed):
     folder, _, accepted = landed
-    for r in jobs.journal_null_rates(spark, folder).collect():
+    rates = jobs.journal_null_rates(spark, folder).collect()
+    assert len({r.column_name for r in rates}) == len(rates) == 10
+    for r in rates:
         nulls = sum(a[r.column_name] is None for a in accepted)
         assert (r.rows, r.nulls, round(r.null_share, 12)) == (len(accepted), nulls, round(nulls / len(accepted), 12))
 

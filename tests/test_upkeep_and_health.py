@@ -196,3 +196,12 @@ def test_fleet_daily_health(spark, folder):
         c, (busy, total) = day["counts"], day["ticks"]
         expected[key] = (c["records"], c["errors"], c["oom"], c["logins"], len(day["boots"]), c["samples"], c["failed"], busy / total if total else None)
     assert {tuple(r)[:2]: tuple(r)[2:] for r in jobs.fleet_daily_health(spark, folder).collect()} == expected
+
+
+def test_refiled_lake_keeps_every_row_under_its_own_hour(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    columns = ["seqnum_id", "seqnum", "ts", "host", "message", "fields"]
+    refiled, stored = jobs.lake_refile(spark, folder).cache(), jobs.read_lake_journal(spark, folder)
+    assert refiled.where("date <> date_format(ts, 'yyyy-MM-dd') or hour <> date_format(ts, 'HH')").isEmpty()
+    assert refiled.count() == stored.count() > 0
+    assert refiled.select(columns).exceptAll(stored.select(columns)).isEmpty()
