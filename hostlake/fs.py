@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, false for a file or nothing."""
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in ``path``."""
     p, fs = _path(spark, path)

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlake import fs
 from hostlake.operators import cpu as C
 from hostlake.operators import cross as X
 from hostlake.operators import journal as J
@@ -37,17 +38,23 @@ def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _landing(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """Where a stream finds a table: a stream watches a folder, so a table that is a single file is picked out of its own by name."""
+    path = _path(folder, name)
+    return {"path": path} if fs.is_folder(spark, path) else {"path": folder, "pattern": f"{name}.parquet"}
+
+
 def lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     configure(spark)
     if stream:
-        return S.read_journal(spark, folder, stream=True, pattern="journal_lines.parquet")
+        return S.read_journal(spark, stream=True, **_landing(spark, folder, "journal_lines"))
     return S.read_journal(spark, _path(folder, "journal_lines"))
 
 
 def snapshots(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     configure(spark)
     if stream:
-        return S.read_cpu_snapshots(spark, folder, stream=True, pattern="stat_snapshots.parquet")
+        return S.read_cpu_snapshots(spark, stream=True, **_landing(spark, folder, "stat_snapshots"))
     return S.read_cpu_snapshots(spark, _path(folder, "stat_snapshots"))
 
 
@@ -426,17 +433,18 @@ def journal_lake_merge(spark, folder):
 
 # Streams ---------------------------------------------------------------------
 
-def _landing(spark, folder, source):
-    """Reading options of a source's table.  It is one file, so each micro-batch is spread over the cores."""
-    pattern = {"journal": "journal_lines.parquet", "cpu": "stat_snapshots.parquet"}[source]
-    return {"landing": folder, "pattern": pattern, "spread": spark.sparkContext.defaultParallelism}
+def _ingest_options(spark, folder, source):
+    """Reading options of a source's table.  When it is one file, each micro-batch is spread over the cores."""
+    place = _landing(spark, folder, {"journal": "journal_lines", "cpu": "stat_snapshots"}[source])
+    spread = spark.sparkContext.defaultParallelism if "pattern" in place else None
+    return {"landing": place.pop("path"), "spread": spread, **place}
 
 
 def _stream_ingest(spark, folder, source):
     configure(spark)
     work = new_work_dir(spark, f"{source}-stream")
     handle = SI.run_to_completion(spark, source, out_root=f"{work}/out", checkpoint_root=f"{work}/checkpoint",
-                                  **_landing(spark, folder, source))
+                                  **_ingest_options(spark, folder, source))
     return SI.read_ingested(spark, handle)
 
 
@@ -451,7 +459,7 @@ def cpu_ingest_stream(spark, folder):
 def agent_ingest_stream(spark, folder, profile: str = "default"):
     """Both sources side by side under one profile, until all landed input is stored."""
     configure(spark)
-    landings = {source: _landing(spark, folder, source) for source in ("journal", "cpu")}
+    landings = {source: _ingest_options(spark, folder, source) for source in ("journal", "cpu")}
     streams = SA.start_agent(spark, landings, routes(spark, folder), new_work_dir(spark, "agent-stream"), profile, available_now=True)
     SA.supervise(streams)
     return SA.agent_report(spark, routes(spark, folder), streams, profile)
