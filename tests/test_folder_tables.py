@@ -38,3 +38,7 @@ def test_ingest(spark, folder):
     assert jobs.journal_ingest_stream(spark, folder).count() == 71
     assert rows(jobs.journal_ingest_stream(spark, folder)) == rows(jobs.journal_ingest(spark, folder))
     assert jobs.cpu_ingest_stream(spark, folder).count() == 5
+
+
+def test_failure_counts(spark, folder):
+    assert rows(jobs.failure_counts_stream(spark, folder)) == rows(jobs.parse_failure_counts(spark, folder)) == [("h1", 71, 71, 0, 0, 0), ("h2", 1, 0, 0, 1, 0)]
