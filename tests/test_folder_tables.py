@@ -42,3 +42,7 @@ def test_ingest(spark, folder):
 
 def test_failure_counts(spark, folder):
     assert rows(jobs.failure_counts_stream(spark, folder)) == rows(jobs.parse_failure_counts(spark, folder)) == [("h1", 71, 71, 0, 0, 0), ("h2", 1, 0, 0, 1, 0)]
+
+
+def test_latest_cursors(spark, folder):
+    assert rows(jobs.latest_cursors_stream(spark, folder)) == [("j1", 70, "s=j1;i=46")]
