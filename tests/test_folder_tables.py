@@ -46,3 +46,10 @@ def test_failure_counts(spark, folder):
 
 def test_latest_cursors(spark, folder):
     assert rows(jobs.latest_cursors_stream(spark, folder)) == [("j1", 70, "s=j1;i=46")]
+
+
+def test_resuming(spark, folder):
+    got = jobs.resume_after_cursor_stream(spark, folder).select("file_path", "seqnum", "position")
+    # The position 16 was saved after the first file had landed.
+    expected = [("0.jsonl", n, None) for n in range(1, 40)] + [("1.jsonl", n, 16) for n in range(30, 60)] + [("2.jsonl", 70, 16)]
+    assert rows(got) == sorted(expected, key=repr)
