@@ -53,3 +53,9 @@ def test_resuming(spark, folder):
     # The position 16 was saved after the first file had landed.
     expected = [("0.jsonl", n, None) for n in range(1, 40)] + [("1.jsonl", n, 16) for n in range(30, 60)] + [("2.jsonl", 70, 16)]
     assert rows(got) == sorted(expected, key=repr)
+
+
+def test_failure_streaks(spark, folder):
+    batch = rows(jobs.sample_failure_streaks(spark, folder))
+    assert len(batch) == 5
+    assert rows(jobs.sample_failure_streaks_stream(spark, folder)) == batch
