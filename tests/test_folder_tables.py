@@ -59,3 +59,11 @@ def test_failure_streaks(spark, folder):
     batch = rows(jobs.sample_failure_streaks(spark, folder))
     assert len(batch) == 5
     assert rows(jobs.sample_failure_streaks_stream(spark, folder)) == batch
+
+
+def test_snapshot_windows(spark, folder):
+    ok = F.col("reason").isNull()
+    minutes = C.classify_snapshots(jobs.snapshots(spark, folder)).groupBy("host", F.date_trunc("minute", "ts").alias("window_start"))
+    batch = rows(minutes.agg(F.count_if(ok), F.count_if(~ok)))
+    assert len(batch) == 14
+    assert rows(jobs.snapshot_windows_stream(spark, folder)) == batch
