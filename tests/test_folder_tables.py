@@ -67,3 +67,8 @@ def test_snapshot_windows(spark, folder):
     batch = rows(minutes.agg(F.count_if(ok), F.count_if(~ok)))
     assert len(batch) == 14
     assert rows(jobs.snapshot_windows_stream(spark, folder)) == batch
+
+
+def test_unit_windows(spark, folder):
+    got = jobs.unit_error_windows_stream(spark, folder).collect()
+    assert [(r.window_start.timestamp(), r.systemd_unit, r.records, r.errors) for r in got] == [(START.timestamp(), None, 60, 0)]
