@@ -115,7 +115,8 @@ def test_language_stage_drops_texts_in_other_languages(spark, docs):
 def test_code_length_equals_context_by_context_prices(docs):
     trees = language.fit_languages(docs, order=2)
     text, counts = b"balomitu vlk", {}
-    trained = [t.encode() for t, lang in docs.select("text", "lang").collect() if t and lang == "aa"]
+    # Copies of a text count once.
+    trained = [t.encode() for t, lang in docs.select("text", "lang").distinct().collect() if t and lang == "aa"]
     for t in trained:
         padded = b"\0\0" + t
         for i in range(2, len(padded)):
