@@ -52,8 +52,9 @@ def with_single_object(df: DataFrame, line: str = "line", out: str = "_v") -> Da
     suspicious = text.contains("}]")
     for ws in (" ", "\t", "\r", "\n"):
         suspicious = suspicious | text.contains("}" + ws)
+    # The first value is known to be valid here, so its first character tells its type.
     ok = (
-        F.schema_of_variant(F.col("_p")).startswith("OBJECT")
+        text.rlike(r"\A[ \t\r\n]*\{")
         & (F.col("_n") == 1)
         & F.when(suspicious, exact_single_value(text)).otherwise(F.lit(True))
     )
@@ -84,3 +85,17 @@ def variant_string(v: Column, key: str) -> Column:
 def variant_int(v: Column, key: str) -> Column:
     """bigint of ``key`` when it is a JSON string holding a strict base-10 int64, else NULL."""
     return strict_int64(variant_string(v, key))
+
+
+def with_strings(df: DataFrame, keys: list[str], v: str = "_v", out: str = "_s") -> DataFrame:
+    """Add ``out``: a struct with each of ``keys`` of the object ``v``, where its value is a JSON string (the
+    empty string included), else NULL.
+
+    The object is searched once for all keys, and one-element ``explode`` steps keep that from being
+    repeated for every later use of a value.
+    """
+    wanted = ", ".join(f"`{k}`: variant" for k in keys)
+    found = df.select("*", F.explode(F.array(F.try_variant_get(F.col(v), "$", f"struct<{wanted}>"))).alias("_found"))
+    value = lambda k: F.col("_found")[k]
+    strings = [F.when(F.schema_of_variant(value(k)) == "STRING", F.variant_get(value(k), "$", "string")).alias(k) for k in keys]
+    return found.select("*", F.explode(F.array(F.struct(*strings))).alias(out)).drop("_found")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlake.functions import cursor_seq, cursor_sid, decode_message, variant_int, variant_string, with_single_object
+from hostlake.functions import cursor_seq, cursor_sid, decode_message, strict_int64, with_single_object, with_strings
 from hostlake.schemas import JOURNAL_COLUMNS
 
 # The five keys every record must carry, in the order the gate checks them.
@@ -32,33 +32,36 @@ REASONS = ["malformed_json", "bad_realtime", "bad_monotonic", "bad_seqnum", "bad
 POSITION = ["file_path", "line_no", "host"]
 
 
-def typed_columns(v: Column) -> dict[str, Column]:
-    """The sixteen journal columns of a parsed record, by name."""
+#: Keys whose value counts only when it is a JSON string: all promoted ones but the message.
+STRING_KEYS = [k for k in PROMOTED_KEYS if k != "MESSAGE"]
+
+
+def typed_columns(v: Column, s: Column) -> dict[str, Column]:
+    """The sixteen journal columns of a parsed record ``v`` with the strings ``s``, by name."""
     return {
-        "cursor": variant_string(v, "__CURSOR"),
-        "monotonic_ts": variant_int(v, "__MONOTONIC_TIMESTAMP"),
-        "ts": F.timestamp_micros(variant_int(v, "__REALTIME_TIMESTAMP")),
-        "seqnum": variant_int(v, "__SEQNUM"),
-        "seqnum_id": variant_string(v, "__SEQNUM_ID"),
+        "cursor": s["__CURSOR"],
+        "monotonic_ts": strict_int64(s["__MONOTONIC_TIMESTAMP"]),
+        "ts": F.timestamp_micros(strict_int64(s["__REALTIME_TIMESTAMP"])),
+        "seqnum": strict_int64(s["__SEQNUM"]),
+        "seqnum_id": s["__SEQNUM_ID"],
         "message": decode_message(F.variant_get(v, "$.MESSAGE", "variant")),
-        "priority": variant_int(v, "PRIORITY"),
-        "syslog_facility": variant_int(v, "SYSLOG_FACILITY"),
-        "syslog_identifier": variant_string(v, "SYSLOG_IDENTIFIER"),
-        "systemd_unit": variant_string(v, "_SYSTEMD_UNIT"),
-        "pid": variant_int(v, "_PID"),
-        "uid": variant_int(v, "_UID"),
-        "comm": variant_string(v, "_COMM"),
-        "boot_id": variant_string(v, "_BOOT_ID"),
-        "transport": variant_string(v, "_TRANSPORT"),
+        "priority": strict_int64(s["PRIORITY"]),
+        "syslog_facility": strict_int64(s["SYSLOG_FACILITY"]),
+        "syslog_identifier": s["SYSLOG_IDENTIFIER"],
+        "systemd_unit": s["_SYSTEMD_UNIT"],
+        "pid": strict_int64(s["_PID"]),
+        "uid": strict_int64(s["_UID"]),
+        "comm": s["_COMM"],
+        "boot_id": s["_BOOT_ID"],
+        "transport": s["_TRANSPORT"],
         "fields": residual_json(v),
     }
 
 
 def residual_json(v: Column) -> Column:
     """JSON object text of every key outside the fifteen promoted ones; ``{}`` when none is left."""
-    promoted = F.array(*[F.lit(k) for k in PROMOTED_KEYS])
     entries = F.try_variant_get(v, "$", "map<string,variant>")
-    return F.to_json(F.map_filter(entries, lambda k, _: ~F.array_contains(promoted, k)))
+    return F.to_json(F.map_filter(entries, lambda k, _: ~k.isin(PROMOTED_KEYS)))
 
 
 def is_blank(line: Column) -> Column:
@@ -67,17 +70,11 @@ def is_blank(line: Column) -> Column:
 
 
 def classify(raw: DataFrame) -> DataFrame:
-    """Landed lines plus ``_v`` (the record, NULL unless exactly one JSON object),
-    ``blank`` and ``reason`` (NULL for accepted lines and blank lines)."""
-    parsed = with_single_object(raw)
-    v = F.col("_v")
-    gate = [
-        variant_int(v, "__REALTIME_TIMESTAMP"),
-        variant_int(v, "__MONOTONIC_TIMESTAMP"),
-        variant_int(v, "__SEQNUM"),
-        variant_string(v, "__SEQNUM_ID"),
-        variant_string(v, "__CURSOR"),
-    ]
+    """Landed lines plus ``_v`` (the record, NULL unless exactly one JSON object), ``_s`` (its promoted
+    strings), ``blank`` and ``reason`` (NULL for accepted lines and blank lines)."""
+    parsed = with_strings(with_single_object(raw), STRING_KEYS)
+    v, s = F.col("_v"), F.col("_s")
+    gate = [*[strict_int64(s[k]) for k in GATE_KEYS[:3]], *[s[k] for k in GATE_KEYS[3:]]]
     blank = is_blank(F.col("line"))
     reason = F.when(blank, F.lit(None).cast("string")).when(v.isNull(), F.lit("malformed_json"))
     for value, name in zip(gate, REASONS[1:]):
@@ -93,7 +90,7 @@ def parse_journal(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else [c for c in raw.columns if c != "line"]
     c = classify(raw).where(F.col("reason").isNull() & ~F.col("blank"))
-    typed = typed_columns(F.col("_v"))
+    typed = typed_columns(F.col("_v"), F.col("_s"))
     return c.select(*keep, *[typed[name].alias(name) for name in JOURNAL_COLUMNS])
 
 

@@ -126,7 +126,7 @@ def journal_rejects_replay(raw: DataFrame, stored: DataFrame, root: str, max_row
         sound = sound & value.isNotNull()
     lines.where(F.col("reason").isNotNull() & ~F.coalesce(sound, F.lit(False))).select(*J.POSITION, "landed_at", "reason", "line").write.parquet(f"{root}/quarantine/run={run}")
 
-    typed = J.typed_columns(v) | read | {"ts": F.timestamp_micros(read["ts"])}
+    typed = J.typed_columns(v, F.col("_s")) | read | {"ts": F.timestamp_micros(read["ts"])}
     place = ["landed_at", "file_path", "line_no"]
     row = F.struct(*place, "host", *[typed[c].alias(c) for c in JOURNAL_COLUMNS if c not in ("seqnum_id", "seqnum")])
     # Accepted lines take part with their key alone.

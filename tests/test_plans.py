@@ -23,6 +23,16 @@ def test_journal_parse_runs_once_without_python_or_shuffle(spark, data_dir):
     assert "Exchange" not in p
 
 
+def test_journal_parse_looks_up_each_string_once(spark, data_dir):
+    raw = spark.read.schema(JOURNAL_LINES).parquet(f"{data_dir}/sf0.01/journal_lines.parquet")
+    length = "spark.sql.maxMetadataStringLength"
+    spark.conf.set(length, "10000")
+    p = plan(J.parse_journal(raw))
+    spark.conf.unset(length)
+    assert "$.MESSAGE" in p
+    assert not [k for k in J.STRING_KEYS if f"$.{k}," in p]
+
+
 def test_cpu_parse_has_no_shuffle(spark, data_dir):
     snaps = spark.read.schema(STAT_SNAPSHOTS).parquet(f"{data_dir}/sf0.01/stat_snapshots.parquet")
     p = plan(C.parse_cpu(snaps))
