@@ -69,10 +69,11 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A\s*\z")
 
 
-def classify(raw: DataFrame) -> DataFrame:
-    """Landed lines plus ``_v`` (the record, NULL unless exactly one JSON object), ``_s`` (its promoted
-    strings), ``blank`` and ``reason`` (NULL for accepted lines and blank lines)."""
-    parsed = with_strings(with_single_object(raw), STRING_KEYS)
+def classify(raw: DataFrame, keys: list[str] = STRING_KEYS) -> DataFrame:
+    """Landed lines plus ``_v`` (the record, NULL unless exactly one JSON object), ``_s`` (its strings under
+    ``keys``, which hold at least those of the gate), ``blank`` and ``reason`` (NULL for accepted lines and
+    blank lines)."""
+    parsed = with_strings(with_single_object(raw), keys)
     v, s = F.col("_v"), F.col("_s")
     gate = [*[strict_int64(s[k]) for k in GATE_KEYS[:3]], *[s[k] for k in GATE_KEYS[3:]]]
     blank = is_blank(F.col("line"))
@@ -97,7 +98,7 @@ def parse_journal(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def journal_rejects(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Non-blank lines the gate refuses, with the first failing reason and the raw line."""
     keep = keep if keep is not None else [c for c in POSITION if c in raw.columns]
-    c = classify(raw).where(F.col("reason").isNotNull())
+    c = classify(raw, GATE_KEYS).where(F.col("reason").isNotNull())
     return c.select(*keep, "reason", "line")
 
 
@@ -124,7 +125,7 @@ def parse_failure_counts(raw: DataFrame, by: list[str] | None = None) -> DataFra
     """Per group (default per host) of non-blank lines: lines, accepted, gate_failures,
     malformed and warnings (one per 100 gate failures).  Copies count each time."""
     by = by or ["host"]
-    c = classify(raw).where(~F.col("blank"))
+    c = classify(raw, GATE_KEYS).where(~F.col("blank"))
     reason = F.col("reason")
     counts = c.groupBy(*by).agg(
         F.count(F.lit(1)).alias("lines"),

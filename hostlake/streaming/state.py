@@ -104,7 +104,7 @@ def snapshot_window_updates(snaps: DataFrame, seconds: int = 60) -> DataFrame:
 
 def failure_count_updates(raw: DataFrame) -> DataFrame:
     """Per-host parse failure counts; totals per micro-batch are published as observed metrics."""
-    c = J.classify(raw).where(~F.col("blank"))
+    c = J.classify(raw, J.GATE_KEYS).where(~F.col("blank"))
     reason = F.col("reason")
     c = c.observe(
         "journal_parse",

@@ -33,6 +33,17 @@ def test_journal_parse_looks_up_each_string_once(spark, data_dir):
     assert not [k for k in J.STRING_KEYS if f"$.{k}," in p]
 
 
+def test_rejects_read_only_the_keys_of_the_gate(spark, data_dir):
+    raw = spark.read.schema(JOURNAL_LINES).parquet(f"{data_dir}/sf0.01/journal_lines.parquet")
+    length = "spark.sql.maxMetadataStringLength"
+    spark.conf.set(length, "10000")
+    plans = [plan(J.journal_rejects(raw)), plan(J.parse_failure_counts(raw))]
+    spark.conf.unset(length)
+    for p in plans:
+        assert all(k in p for k in J.GATE_KEYS)
+        assert not [k for k in J.PROMOTED_KEYS if k not in J.GATE_KEYS and k in p]
+
+
 def test_cpu_parse_has_no_shuffle(spark, data_dir):
     snaps = spark.read.schema(STAT_SNAPSHOTS).parquet(f"{data_dir}/sf0.01/stat_snapshots.parquet")
     p = plan(C.parse_cpu(snaps))
